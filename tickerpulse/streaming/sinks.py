@@ -1,0 +1,48 @@
+"""A keyed table that streaming aggregates upsert into, one snapshot per micro-batch.
+
+Micro-batch ``b`` writes snapshot ``v=b``: the latest complete snapshot before
+``b`` with the batch's keys replaced by their new values. A batch replayed after
+a restart rewrites the same snapshot from the same predecessor, so the table is
+exactly-once even though the sink is plain files; readers take the highest
+snapshot that finished writing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tickerpulse.sources.store import TableStore
+
+
+class SnapshotUpsertTable:
+    def __init__(self, store: TableStore, name: str, keys: list[str], schema: T.StructType):
+        self.store = store
+        self.name = name
+        self.keys = keys
+        self.schema = schema
+
+    def _versions(self) -> list[int]:
+        found = []
+        for child in self.store.children(self.name):
+            if child.startswith("v=") and child[2:].isdigit():
+                if self.store.exists(f"{self.name}/{child}/_SUCCESS"):
+                    found.append(int(child[2:]))
+        return sorted(found)
+
+    def _read(self, spark: SparkSession, version: int | None) -> DataFrame:
+        if version is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self.store.path(f"{self.name}/v={version}"))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        versions = self._versions()
+        return self._read(spark, versions[-1] if versions else None)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = [v for v in self._versions() if v < batch_id]
+        previous = self._read(spark, earlier[-1] if earlier else None)
+        updates = batch.select(*self.schema.names)
+        merged = previous.join(updates, self.keys, "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").parquet(self.store.path(f"{self.name}/v={batch_id}"))
