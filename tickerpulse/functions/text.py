@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Maximal runs of ASCII letters, digits and underscore; accented letters split words.
@@ -28,7 +29,7 @@ def _make_fold_udf():
 
         return pd.Series([fold_one(t) for t in texts], dtype=object)
 
-    return pandas_udf(fold_series, "string")
+    return pandas_udf(fold_series, T.StringType())
 
 
 _fold_udf = _make_fold_udf()

@@ -18,6 +18,8 @@ from tickerpulse.functions.numbers import parse_double, parse_long, pct_change,
 
 PRICE_SUFFIX = "_data.csv"
 QUOTE_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
+# Tie-break order among a day's lines: lowest close, then open, high, low, adj_close, volume.
+QUOTE_PRIORITY = ["close", "open", "high", "low", "adj_close", "volume"]
 
 
 def symbol_from_file(file_name: Column | str) -> Column:
@@ -46,7 +48,7 @@ def daily_quotes(prices: DataFrame) -> DataFrame:
     """
     typed = typed_price_rows(prices).where(F.col("symbol").isNotNull() & F.col("_date").isNotNull())
     order = []
-    for c in QUOTE_FIELDS:
+    for c in QUOTE_PRIORITY:
         order += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c)]
     best = typed.groupBy("symbol", F.col("_date").alias("trade_date")).agg(
         F.min(F.struct(*order)).alias("_q"))

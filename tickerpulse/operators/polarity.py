@@ -25,7 +25,7 @@ def review_tokens(reviews: DataFrame, pattern: str = WORD_PATTERN,
                   keep: tuple[str, ...] = ("review_id", "stars")) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns, pos (1-based) and word."""
     exploded = reviews.select(*keep, F.posexplode(tokenize("text", pattern)).alias("pos", "word"))
-    return exploded.select(*keep, (F.col("pos") + 1).cast("int").alias("pos"), "word")
+    return exploded.select(keep[0], (F.col("pos") + 1).cast("int").alias("pos"), *keep[1:], "word")
 
 
 def word_counts(reviews: DataFrame, pattern: str = WORD_PATTERN) -> DataFrame:

@@ -44,3 +44,18 @@ def play_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = N
     store = store or TableStore(spark)
     plays = ingest.play_ingest(RawTables(spark, data_dir).plays())
     return ingest.write_ingest(spark, plays, None, store.path("plays"))
+
+
+# Reference statements in DuckDB SQL for the clean tables.
+HEADLINE_INGEST_SQL = """SELECT CAST(try_strptime(publish_date, '%Y%m%d') AS DATE) AS publish_date,
+  CASE WHEN headline_category <> '' THEN headline_category END AS headline_category,
+  replace(headline_text, '"', '') AS headline_text FROM headlines
+WHERE regexp_full_match(publish_date, '[0-9]{8}') AND try_strptime(publish_date, '%Y%m%d') IS NOT NULL
+  AND headline_text IS NOT NULL AND trim(headline_text) <> ''"""
+COMPANY_INGEST_SQL = """WITH c AS (SELECT *, count(*) OVER (PARTITION BY row_no) AS a,
+  count(*) OVER (PARTITION BY symbol) AS b FROM companies)
+SELECT row_no, symbol, name FROM c WHERE row_no IS NOT NULL AND symbol IS NOT NULL AND name IS NOT NULL
+  AND trim(symbol) <> '' AND trim(name) <> '' AND a = 1 AND b = 1"""
+REVIEW_INGEST_SQL = """SELECT review_id, any_value(business_id) AS business_id, any_value(user_id) AS user_id,
+  any_value(stars) AS stars, CAST(any_value(review_time) AS TIMESTAMP) AS review_time, any_value(text) AS text
+FROM reviews GROUP BY review_id HAVING any_value(text) IS NOT NULL AND any_value(stars) IS NOT NULL"""

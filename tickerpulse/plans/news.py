@@ -36,7 +36,8 @@ def alias_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every headline row with parsed date and folded, lower-cased text."""
     study = NewsStudy(spark, data_dir)
-    return matching.normalized_headlines(study.raw.headlines())
+    return matching.normalized_headlines(study.raw.headlines()).select(
+        "publish_date", "headline_category", "norm_text")
 
 
 def headlines_in_range_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,3 +202,119 @@ def mention_month_upsert(spark: SparkSession, data_dir: str,
     for month in range(1, 13):
         table.merge_month(f"2008-{month:02d}-01")
     return table.current()
+
+
+# Reference statements of these jobs in DuckDB SQL over the raw tables, used by
+# the tests as an independent check. DuckDB has no NFKD fold; FOLD_SQL spells out
+# the decompositions of the compatibility characters the feeds carry (ligature fi,
+# trade mark, no-break space), strips accents, then deletes what is left outside ASCII.
+FOLD_SQL = ("regexp_replace(strip_accents(replace(replace(replace({x}, 'ﬁ', 'fi'), '™', 'TM'), "
+            "chr(160), ' ')), '[^\\x00-\\x7F]', '', 'g')")
+NORM_SQL = "lower(" + FOLD_SQL.format(x="replace({x}, '\"', '')") + ")"
+COMPACT_DATE_SQL = ("CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') "
+                    "THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END")
+
+EXPLAINED_COMPANIES_CTE = f"""
+stop AS (SELECT DISTINCT list_name, term FROM match_stoplist),
+folded AS (SELECT row_no, symbol, string_split({FOLD_SQL.format(x='name')}, '_') AS t FROM companies),
+named AS (SELECT row_no, symbol, CASE WHEN list_contains(t, 'Limited')
+          THEN lower(array_to_string(t[1:len(t) - 1], ' ')) END AS clean_name FROM folded),
+keyed AS (SELECT *, CASE WHEN clean_name IS NOT NULL
+          THEN array_to_string(string_split(clean_name, ' ')[1:2], ' ') END AS entity FROM named),
+early AS (SELECT k.*, CASE WHEN clean_name IS NULL THEN 'no_limited'
+            WHEN length(clean_name) <= 3 THEN 'too_short'
+            WHEN clean_name IN (SELECT term FROM stop WHERE list_name = 'exclude_name') THEN 'excluded_name'
+            WHEN trim(entity) = '' THEN 'empty_alias'
+            WHEN entity IN (SELECT term FROM stop WHERE list_name = 'ignore_alias') THEN 'ignored_alias'
+          END AS early FROM keyed k),
+explained AS (SELECT row_no, symbol, clean_name, entity, coalesce(early, CASE WHEN row_number() OVER
+          (PARTITION BY entity, early IS NULL ORDER BY row_no) > 1 THEN 'alias_taken' ELSE 'kept' END) AS reason
+          FROM early),
+dict AS (SELECT row_no AS ordinal, symbol, clean_name, entity FROM explained WHERE reason = 'kept')"""
+
+TAGS_CTE = EXPLAINED_COMPANIES_CTE + f""",
+hl AS (SELECT row_number() OVER () AS rid, {COMPACT_DATE_SQL.format(x='publish_date')} AS publish_date,
+       headline_category, headline_text FROM headlines),
+inr AS (SELECT *, {NORM_SQL.format(x='headline_text')} AS norm_text FROM hl
+        WHERE publish_date > DATE '2008-01-01' AND publish_date < DATE '2009-01-01'
+        AND headline_text IS NOT NULL),
+pairs AS (SELECT i.rid, d.ordinal, d.entity, d.symbol FROM inr i JOIN dict d ON contains(i.norm_text, d.entity)),
+firsts AS (SELECT rid, min(ordinal) AS ordinal FROM pairs GROUP BY rid),
+tags AS (SELECT i.rid, i.publish_date, i.headline_category, i.headline_text, i.norm_text, d.entity, d.symbol,
+         d.ordinal FROM inr i JOIN firsts f USING (rid) JOIN dict d ON d.ordinal = f.ordinal)"""
+
+ENTITY_DICTIONARY_SQL = f"WITH {EXPLAINED_COMPANIES_CTE} SELECT ordinal, symbol, clean_name, entity FROM dict"
+CLEAN_COMPANY_NAMES_SQL = (f"WITH {EXPLAINED_COMPANIES_CTE} "
+                           "SELECT row_no, symbol, clean_name, entity, reason FROM explained")
+ALIAS_COLLISIONS_SQL = f"""WITH {EXPLAINED_COMPANIES_CTE}
+SELECT entity, count(*) AS n_companies, arg_min(symbol, row_no) AS winner_symbol,
+       list(symbol ORDER BY row_no) AS symbols
+FROM explained WHERE reason IN ('kept', 'alias_taken') GROUP BY entity HAVING count(*) >= 2"""
+NORMALIZED_HEADLINES_SQL = (f"SELECT {COMPACT_DATE_SQL.format(x='publish_date')} AS publish_date, "
+                            f"headline_category, {NORM_SQL.format(x='headline_text')} AS norm_text FROM headlines")
+HEADLINES_IN_RANGE_COUNT_SQL = (f"SELECT count(*) AS n FROM headlines WHERE "
+                                f"{COMPACT_DATE_SQL.format(x='publish_date')} > DATE '2008-01-01' AND "
+                                f"{COMPACT_DATE_SQL.format(x='publish_date')} < DATE '2009-01-01'")
+FIRST_ENTITY_TAGS_SQL = (f"WITH {TAGS_CTE} SELECT publish_date, headline_category, headline_text, entity, "
+                         "symbol FROM tags")
+ALL_ENTITY_TAGS_SQL = f"""WITH {TAGS_CTE}
+SELECT i.publish_date, i.headline_text, p.entity,
+       CAST(row_number() OVER (PARTITION BY p.rid ORDER BY p.ordinal) AS INTEGER) AS rank
+FROM pairs p JOIN inr i USING (rid)"""
+HEADLINE_MENTION_FLAGS_SQL = f"""WITH {TAGS_CTE}
+SELECT i.publish_date, i.headline_text, CAST(CASE WHEN f.rid IS NULL THEN 0 ELSE 1 END AS INTEGER) AS mentioned
+FROM inr i LEFT JOIN firsts f USING (rid)"""
+SINGLETON_MATCHED_HEADLINES_SQL = (f"WITH {TAGS_CTE} SELECT norm_text FROM tags GROUP BY norm_text "
+                                   "HAVING count(*) = 1")
+MENTION_RANKING_SQL = f"""WITH {TAGS_CTE},
+single AS (SELECT norm_text FROM tags GROUP BY norm_text HAVING count(*) = 1)
+SELECT entity, count(*) AS n FROM tags WHERE norm_text IN (SELECT norm_text FROM single)
+GROUP BY entity ORDER BY n DESC, entity"""
+MENTION_COUNTS_SQL = f"WITH {TAGS_CTE} SELECT entity, count(*) AS n FROM tags GROUP BY entity ORDER BY n DESC, entity"
+DISTINCT_TEXT_MENTION_COUNTS_SQL = (f"WITH {TAGS_CTE} SELECT entity, count(DISTINCT norm_text) AS n "
+                                    "FROM tags GROUP BY entity")
+MENTION_TIMELINES_SQL = (f"WITH {TAGS_CTE} SELECT entity, list(publish_date ORDER BY publish_date) AS dates "
+                         "FROM tags GROUP BY entity")
+TIMELINE_ROWS_SQL = f"""WITH {TAGS_CTE}
+SELECT entity, CAST(row_number() OVER (PARTITION BY entity ORDER BY publish_date) AS INTEGER) AS pos,
+       publish_date FROM tags"""
+WELL_COVERED_ENTITIES_SQL = (f"WITH {TAGS_CTE} SELECT entity, count(*) AS n FROM tags GROUP BY entity "
+                             "HAVING count(*) >= 15")
+WORD_CLOUD_WEIGHTS_SQL = (f"WITH {TAGS_CTE} SELECT replace(entity, ' ', '_') AS term, count(*) AS weight "
+                          "FROM tags GROUP BY entity HAVING count(*) > 5")
+PARTIAL_WORD_MATCHES_SQL = f"""WITH {TAGS_CTE}
+SELECT entity, count(*) AS n,
+       count(*) FILTER (WHERE NOT regexp_matches(norm_text,
+           '(^|[^A-Za-z0-9])' || regexp_escape(entity) || '([^A-Za-z0-9]|$)')) AS n_partial,
+       CAST(count(*) FILTER (WHERE NOT regexp_matches(norm_text,
+           '(^|[^A-Za-z0-9])' || regexp_escape(entity) || '([^A-Za-z0-9]|$)')) AS DOUBLE) * 100 / count(*)
+           AS partial_pct
+FROM tags GROUP BY entity"""
+MONTHLY_MENTIONS_SQL = (f"WITH {TAGS_CTE} SELECT entity, CAST(date_trunc('month', publish_date) AS DATE) AS month, "
+                        "count(*) AS n FROM tags GROUP BY ALL")
+CATEGORY_MENTIONS_SQL = (f"WITH {TAGS_CTE} SELECT headline_category, entity, count(*) AS n FROM tags "
+                         "GROUP BY headline_category, entity")
+EVENT_STUDY_SQL = f"""WITH {TAGS_CTE},
+spine AS (SELECT CAST(DATE '2008-11-26' + CAST(o AS INTEGER) AS DATE) AS date, CAST(o AS INTEGER) AS day_offset
+          FROM range(-7, 8) r(o))
+SELECT s.date, s.day_offset, CASE WHEN s.day_offset <= 0 THEN 'before' ELSE 'after' END AS period,
+       count(t.rid) AS n FROM spine s LEFT JOIN tags t ON t.publish_date = s.date
+GROUP BY s.date, s.day_offset"""
+BEFORE_AFTER_TOTALS_SQL = f"""WITH {TAGS_CTE}
+SELECT count(*) FILTER (WHERE publish_date BETWEEN DATE '2008-11-19' AND DATE '2008-11-26') AS n_before,
+       count(*) FILTER (WHERE publish_date BETWEEN DATE '2008-11-27' AND DATE '2008-12-03') AS n_after FROM tags"""
+EVENT_WINDOW_BY_ENTITY_SQL = f"""WITH {TAGS_CTE},
+c AS (SELECT entity,
+       count(*) FILTER (WHERE publish_date BETWEEN DATE '2008-11-19' AND DATE '2008-11-26') AS n_before,
+       count(*) FILTER (WHERE publish_date BETWEEN DATE '2008-11-27' AND DATE '2008-12-03') AS n_after
+      FROM tags WHERE publish_date BETWEEN DATE '2008-11-19' AND DATE '2008-12-03' GROUP BY entity)
+SELECT entity, n_before, n_after, n_after - n_before AS change FROM c"""
+EVENT_CATEGORY_VOLUME_SQL = f"""WITH d AS (SELECT headline_category, {COMPACT_DATE_SQL.format(x='publish_date')} AS date
+  FROM headlines),
+c AS (SELECT headline_category, date, count(*) AS n FROM d
+      WHERE date BETWEEN DATE '2008-11-19' AND DATE '2008-12-03' GROUP BY ALL)
+SELECT headline_category, date, CAST(date - DATE '2008-11-26' AS INTEGER) AS day_offset,
+       CASE WHEN date - DATE '2008-11-26' <= 0 THEN 'before' ELSE 'after' END AS period, n,
+       CAST(n AS DOUBLE) * 100 / sum(n) OVER (PARTITION BY date) AS share_pct FROM c"""
+DAILY_MENTIONS_SQL = (f"WITH {TAGS_CTE} SELECT entity, publish_date, count(*) AS n FROM tags "
+                      "GROUP BY entity, publish_date")

@@ -96,3 +96,30 @@ def penalized_players(spark: SparkSession, data_dir: str, k: int = 10,
     store = store or TableStore(spark)
     write_tsv(out, store.path("penalized_players_tsv"))
     return out
+
+
+# Reference statements in DuckDB SQL over the raw plays table.
+_ACC = "avg(CASE WHEN PassOutcome IS NULL THEN NULL WHEN PassOutcome = 'Complete' THEN 1.0 ELSE 0.0 END)"
+PLAY_TYPE_VALUES_SQL = "SELECT DISTINCT PlayType FROM plays"
+PASSER_ATTEMPTS_SQL = ("SELECT Passer, count(*) AS attempts FROM plays WHERE PlayType = 'Pass' "
+                       "GROUP BY Passer ORDER BY attempts DESC, Passer")
+PASSER_ACCURACY_SQL = (f"SELECT Passer, CAST({_ACC} AS DOUBLE) AS accuracy FROM plays WHERE PlayType = 'Pass' "
+                       "GROUP BY Passer ORDER BY accuracy DESC NULLS LAST, Passer")
+PASSER_ACCURACY_ATTEMPTS_SQL = (f"SELECT Passer, CAST({_ACC} AS DOUBLE) AS accuracy, count(*) AS attempts "
+                                "FROM plays WHERE PlayType = 'Pass' GROUP BY Passer "
+                                "ORDER BY accuracy DESC NULLS LAST, Passer")
+ACCURATE_PASSERS_SQL = (f"SELECT * FROM ({PASSER_ACCURACY_ATTEMPTS_SQL}) WHERE attempts > 200 "
+                        "ORDER BY accuracy DESC NULLS LAST, Passer")
+PASSER_TOUCHDOWNS_SQL = ("SELECT Passer, CAST(sum(Touchdown) AS BIGINT) AS value FROM plays GROUP BY Passer "
+                         "ORDER BY value DESC NULLS LAST, Passer")
+RECEIVER_VALUE_SQL = ("SELECT Receiver, posteam, avg(YardsGained) AS avg_yards, count(*) AS num_plays FROM plays "
+                      "WHERE Receiver IS NOT NULL AND Reception = 1 GROUP BY Receiver, posteam "
+                      "ORDER BY avg_yards DESC NULLS LAST, num_plays DESC, posteam, Receiver")
+TOP_RECEIVERS_SQL = (f"SELECT * FROM ({RECEIVER_VALUE_SQL}) WHERE num_plays > 80 "
+                     "ORDER BY avg_yards DESC NULLS LAST, num_plays DESC, posteam, Receiver")
+PENALTY_PAIR_COUNTS_SQL = ("SELECT PenalizedTeam, PenalizedPlayer, count(*) AS count FROM plays "
+                           "WHERE PenalizedPlayer IS NOT NULL GROUP BY PenalizedTeam, PenalizedPlayer")
+PENALIZED_PLAYERS_SQL = ("SELECT PenalizedPlayer, PenalizedTeam, count(*) AS count FROM plays "
+                         "WHERE PenalizedPlayer IS NOT NULL GROUP BY PenalizedTeam, PenalizedPlayer "
+                         "ORDER BY count DESC, PenalizedTeam ASC NULLS FIRST, PenalizedPlayer LIMIT 10")
+PLAY_INGEST_SQL = "SELECT * FROM plays"

@@ -94,3 +94,24 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, more_than: int = F
     shape = sketches.CountMinShape.for_bounds(eps, delta, max_vocabulary, width_factor=16.0)
     sketch = store.save(sketches.count_min_sketch(words, "word", shape), "word_sketch")
     return sketches.sketch_heavy_hitters(words, "word", sketch, shape, more_than)
+
+
+# Reference statements in DuckDB SQL over the raw reviews table.
+_OCC = """occ AS (SELECT CASE WHEN stars >= 5 THEN 'positive' WHEN stars <= 2 THEN 'negative' END AS label,
+                  unnest(regexp_extract_all(text, '[A-Za-z0-9_]+')) AS word FROM reviews WHERE text IS NOT NULL),
+counts AS (SELECT word, count(*) AS n_all, count(*) FILTER (WHERE label = 'positive') AS n_pos,
+                  count(*) FILTER (WHERE label = 'negative') AS n_neg FROM occ GROUP BY word)"""
+REVIEW_WORD_COUNTS_SQL = f"WITH {_OCC} SELECT word, n_all, n_pos, n_neg FROM counts"
+CORPUS_TOKEN_TOTALS_SQL = (f"WITH {_OCC} SELECT CAST(coalesce(sum(n_all), 0) AS BIGINT) AS t_all, "
+                           "CAST(coalesce(sum(n_pos), 0) AS BIGINT) AS t_pos, "
+                           "CAST(coalesce(sum(n_neg), 0) AS BIGINT) AS t_neg FROM counts")
+FREQUENT_WORDS_SQL = f"WITH {_OCC} SELECT word, n_all FROM counts WHERE n_all > 1000"
+WORD_POLARITY_SQL = f"""WITH {_OCC},
+t AS (SELECT sum(n_all) AS t_all, sum(n_pos) AS t_pos, sum(n_neg) AS t_neg FROM counts),
+f AS (SELECT * FROM counts, t WHERE n_all > 1000)
+SELECT 'positive' AS polarity, word, ln(n_pos / t_pos) - ln(n_all / t_all) AS score FROM f WHERE n_pos > 0
+UNION ALL
+SELECT 'negative' AS polarity, word, ln(n_neg / t_neg) - ln(n_all / t_all) AS score FROM f WHERE n_neg > 0"""
+REVIEW_TOKENS_SQL = """WITH t AS (SELECT review_id, stars, regexp_extract_all(text, '[A-Za-z0-9_]+') AS w
+  FROM reviews WHERE text IS NOT NULL)
+SELECT review_id, CAST(generate_subscripts(w, 1) AS INTEGER) AS pos, stars, unnest(w) AS word FROM t"""
