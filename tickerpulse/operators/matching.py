@@ -39,14 +39,27 @@ def normalized_headlines(headlines: DataFrame) -> DataFrame:
         normalize_headline("headline_text").alias("norm_text"))
 
 
-def in_range_headlines(headlines: DataFrame, after: str, before: str) -> DataFrame:
-    """Rows with a valid compact date strictly between the bounds and non-NULL text."""
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks when its scan yields fewer splits.
+
+    A feed stored as a few large unsplittable files would otherwise fold and match
+    on a handful of cores; a feed of many files is left as it is, with no shuffle.
+    """
+    if not min_partitions or df.isStreaming:
+        return df
+    return df.repartition(min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
+
+
+def in_range_headlines(headlines: DataFrame, after: str, before: str,
+                       min_partitions: int | None = None) -> DataFrame:
+    """Rows with a valid compact date strictly between the bounds and non-NULL text,
+    with their normalised text. The fold runs after the date filter."""
     parsed = headlines.select(
         parse_compact_date("publish_date").alias("publish_date"),
         "headline_category", "headline_text")
     kept = parsed.where(in_open_range("publish_date", after, before)
                         & F.col("headline_text").isNotNull())
-    return kept.withColumn("norm_text", normalize_headline("headline_text"))
+    return spread(kept, min_partitions).withColumn("norm_text", normalize_headline("headline_text"))
 
 
 def _dictionary_array(dictionary: DataFrame) -> Column:
@@ -95,8 +108,12 @@ def tag_first_entity(rows: DataFrame, dictionary: DataFrame, text_col: str = "no
     how = _choose(dictionary, strategy, max_broadcast_entities)
     if how == "broadcast":
         first = F.get(_matches_array(F.col(text_col)), 0)
-        tagged = (_with_dictionary(rows, dictionary).withColumn("_first", first)
-                  .where(F.col("_first").isNotNull()))
+        with_first = _with_dictionary(rows, dictionary).withColumn("_first", first)
+        # Unmatched rows are dropped by exploding a zero- or one-element array rather
+        # than by a filter, which the optimizer would push below the text fold and so
+        # evaluate the fold a second time.
+        tagged = with_first.select(*rows.columns, F.explode(
+            F.filter(F.array("_first"), lambda m: m.isNotNull())).alias("_first"))
         return tagged.select(*rows.columns, F.col("_first.entity").alias("entity"),
                              F.col("_first.symbol").alias("symbol"),
                              F.col("_first.ordinal").alias("ordinal"))

@@ -54,7 +54,8 @@ class NewsStudy:
 
     def in_range(self) -> DataFrame:
         """In-range headline rows with norm_text (not stored: one scan feeds each use)."""
-        return in_range_headlines(self.raw.headlines(), self.after, self.before)
+        return in_range_headlines(self.raw.headlines(), self.after, self.before,
+                                  self.spark.sparkContext.defaultParallelism)
 
     def tags(self) -> DataFrame:
         """First-entity tags: publish_date, headline_category, headline_text, norm_text,
