@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.dates import in_open_range, parse_compact_date
 from tickerpulse.functions.text import normalize_headline
+from tickerpulse.sources.store import checkpointed
 
 MAX_BROADCAST_ENTITIES = 20_000
 GRAM_LENGTH = 3
@@ -83,6 +84,12 @@ def _matches_array(text: Column) -> Column:
     return F.filter("_dict", lambda e: F.instr(text, e["entity"]) > 0)
 
 
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    # Ids are read by the candidate branch and by the join back, so they are fixed
+    # once by writing the rows out.
+    return checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def _gram_candidates(rows: DataFrame, dictionary: DataFrame, text_col: str,
                      k: int = GRAM_LENGTH) -> DataFrame:
     """(_row, ordinal, entity, symbol) for every key occurring in the row's text."""
@@ -117,7 +124,7 @@ def tag_first_entity(rows: DataFrame, dictionary: DataFrame, text_col: str = "no
         return tagged.select(*rows.columns, F.col("_first.entity").alias("entity"),
                              F.col("_first.symbol").alias("symbol"),
                              F.col("_first.ordinal").alias("ordinal"))
-    with_id = rows.withColumn("_row", F.monotonically_increasing_id())
+    with_id = _with_row_ids(rows)
     best = (_gram_candidates(with_id, dictionary, text_col).groupBy("_row")
             .agg(F.min(F.struct("ordinal", "entity", "symbol")).alias("_first")))
     return with_id.join(best, "_row").select(
@@ -136,7 +143,7 @@ def tag_all_entities(rows: DataFrame, dictionary: DataFrame, text_col: str = "no
         return exploded.select(
             *rows.columns, F.col("_m.entity").alias("entity"), F.col("_m.symbol").alias("symbol"),
             F.col("_m.ordinal").alias("ordinal"), (F.col("_pos") + 1).cast("int").alias("rank"))
-    with_id = rows.withColumn("_row", F.monotonically_increasing_id())
+    with_id = _with_row_ids(rows)
     cands = _gram_candidates(with_id, dictionary, text_col)
     ranked = cands.withColumn(
         "rank", F.row_number().over(Window.partitionBy("_row").orderBy("ordinal")).cast("int"))
@@ -152,7 +159,7 @@ def flag_mentions(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_
         found = F.exists("_dict", lambda e: F.instr(F.col(text_col), e["entity"]) > 0)
         return _with_dictionary(rows, dictionary).select(
             *rows.columns, F.when(found, 1).otherwise(0).cast("int").alias("mentioned"))
-    with_id = rows.withColumn("_row", F.monotonically_increasing_id())
+    with_id = _with_row_ids(rows)
     hit_rows = _gram_candidates(with_id, dictionary, text_col).select("_row").distinct()
     flagged = with_id.join(hit_rows.withColumn("_hit", F.lit(1)), "_row", "left")
     return flagged.select(*rows.columns, F.coalesce("_hit", F.lit(0)).cast("int").alias("mentioned"))
