@@ -1,15 +1,16 @@
 """A review polarity classifier learned from star-derived labels with Spark ML.
 
-Text is tokenised into lower-cased words and word pairs, hashed into a fixed
-feature space (so the model size does not grow with the vocabulary), weighted
-by IDF and fed to logistic regression. Only the text reaches the model.
+Text is tokenised into lower-cased words and counted over a vocabulary of at
+most ``vocab_size`` words seen in at least two reviews (so the model size does
+not grow with the corpus); a multinomial naive Bayes model learns from the
+counts. Only the text reaches the model.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +27,13 @@ def labelled_reviews(reviews: DataFrame, key: str = "review_id") -> DataFrame:
                            .when(lab == "negative", 0.0).alias("label"))
 
 
-def polarity_pipeline(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
+def polarity_pipeline(vocab_size: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
     words = RegexTokenizer(inputCol="text", outputCol="_words", pattern=WORD_PATTERN,
                            gaps=False, toLowercase=True)
-    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
-    both = SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__")
-    tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features)
-    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg)
-    return Pipeline(stages=[words, pairs, both, tf, idf, lr])
+    counts = CountVectorizer(inputCol="_words", outputCol="features", vocabSize=vocab_size, minDF=2)
+    bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
+                       modelType="multinomial")
+    return Pipeline(stages=[words, counts, bayes])
 
 
 def train_polarity(labelled: DataFrame, seed: int = 7, train_share: float = 0.8
