@@ -7,7 +7,7 @@ dated strictly inside the study year, folded text, lowest register ordinal wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import entities, events, matching
@@ -192,6 +192,26 @@ def event_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.category_day_volume(dated.where(F.col("date").isNotNull()), EVENT_PIVOT)
 
 
+def rolling_mentions(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per company and every day of the study year: that day's mentions and the trailing
+    ``days``-day total (the day itself included).
+
+    The spine has one row per company and calendar day, so each window partition is
+    bounded by the calendar however much coverage a company draws.
+    """
+    study = NewsStudy(spark, data_dir)
+    daily = study.tags().groupBy("entity", "publish_date").agg(F.count("*").alias("n"))
+    first = F.date_add(F.lit(study.after).cast("date"), 1)
+    last = F.date_sub(F.lit(study.before).cast("date"), 1)
+    spine = daily.select("entity").distinct().select(
+        "entity", F.explode(F.sequence(first, last)).alias("publish_date"))
+    filled = spine.join(daily, ["entity", "publish_date"], "left").withColumn(
+        "n", F.coalesce("n", F.lit(0)).cast("long"))
+    trailing = Window.partitionBy("entity").orderBy("publish_date").rowsBetween(-(days - 1), 0)
+    return filled.select("entity", F.col("publish_date").alias("date"), "n",
+                         F.sum("n").over(trailing).cast("long").alias(f"n_{days}d"))
+
+
 def mention_month_upsert(spark: SparkSession, data_dir: str,
                          store: TableStore | None = None) -> DataFrame:
     """Monthly counts kept in a stored table, merged one month of headlines at a time."""
@@ -318,3 +338,11 @@ SELECT headline_category, date, CAST(date - DATE '2008-11-26' AS INTEGER) AS day
        CAST(n AS DOUBLE) * 100 / sum(n) OVER (PARTITION BY date) AS share_pct FROM c"""
 DAILY_MENTIONS_SQL = (f"WITH {TAGS_CTE} SELECT entity, publish_date, count(*) AS n FROM tags "
                       "GROUP BY entity, publish_date")
+ROLLING_MENTIONS_SQL = f"""WITH {TAGS_CTE},
+daily AS (SELECT entity, publish_date, count(*) AS n FROM tags GROUP BY entity, publish_date),
+spine AS (SELECT e.entity, CAST(d.day AS DATE) AS publish_date FROM (SELECT DISTINCT entity FROM daily) e,
+          generate_series(DATE '2008-01-02', DATE '2008-12-31', INTERVAL 1 DAY) d(day)),
+filled AS (SELECT s.entity, s.publish_date, coalesce(d.n, 0) AS n FROM spine s
+           LEFT JOIN daily d USING (entity, publish_date))
+SELECT entity, publish_date AS date, n, CAST(sum(n) OVER (PARTITION BY entity ORDER BY publish_date
+       ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS n_7d FROM filled"""
