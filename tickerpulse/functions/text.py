@@ -58,6 +58,12 @@ def normalize_headline(col: Column | str) -> Column:
     return F.lower(ascii_fold(F.replace(c, F.lit('"'), F.lit(""))))
 
 
+def is_ascii(col: Column | str) -> Column:
+    """True when every character is ASCII (one byte per character in UTF-8)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.octet_length(c) == F.length(c)
+
+
 def has_token(col: Column | str, token: str = "Limited", sep: str = "_") -> Column:
     """True when the exact, case-sensitive token is one of the sep-separated pieces."""
     c = F.col(col) if isinstance(col, str) else col

@@ -88,12 +88,11 @@ def daily_changes(quotes: DataFrame, value: str = "close") -> DataFrame:
 def resolve_mention_days(mentions: DataFrame, quotes: DataFrame,
                          date: str = "publish_date") -> DataFrame:
     """Per distinct (symbol, mention date): close that day and the previous present close."""
-    keys = mentions.select("symbol", date).where(F.col("symbol").isNotNull()).distinct()
+    keys = mentions.select("symbol", date).where(F.col("symbol").isNotNull())
     closes = quotes.select("symbol", F.col("trade_date").alias(date), "close")
-    same_day = keys.join(closes, ["symbol", date], "left")
     base = asof_lookup(keys, quotes, "symbol", date, "close", series_date="trade_date",
                        out="base_close")
-    return same_day.join(base, ["symbol", date], "left")
+    return base.join(closes, ["symbol", date], "left").select("symbol", date, "close", "base_close")
 
 
 def price_reactions(mentions: DataFrame, quotes: DataFrame, threshold: float = 5.0,

@@ -24,20 +24,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.dates import in_open_range, parse_compact_date
-from tickerpulse.functions.text import normalize_headline
+from tickerpulse.functions.text import is_ascii, normalize_headline
 from tickerpulse.sources.store import checkpointed
 
 MAX_BROADCAST_ENTITIES = 20_000
 GRAM_LENGTH = 3
 
 
+def with_norm_text(rows: DataFrame, text_col: str = "headline_text",
+                   out: str = "norm_text") -> DataFrame:
+    """Add the normalised text. Pure-ASCII texts, which decompose to themselves, are
+    lower-cased on the JVM; only the rest pass through the Python fold. The two
+    branches read one exchange or scan, so the input is not read twice."""
+    text = F.col(text_col)
+    if rows.isStreaming:
+        return rows.withColumn(out, normalize_headline(text))
+    plain = rows.where(text.isNull() | is_ascii(text)).withColumn(
+        out, F.lower(F.replace(text, F.lit('"'), F.lit(""))))
+    other = rows.where(~is_ascii(text)).withColumn(out, normalize_headline(text))
+    return plain.unionByName(other)
+
+
 def normalized_headlines(headlines: DataFrame) -> DataFrame:
     """Every headline row with its parsed date (NULL when invalid) and folded text."""
-    return headlines.select(
+    parsed = headlines.select(
         parse_compact_date("publish_date").alias("publish_date"),
-        "headline_category",
-        "headline_text",
-        normalize_headline("headline_text").alias("norm_text"))
+        "headline_category", "headline_text")
+    return with_norm_text(parsed)
 
 
 def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
@@ -60,7 +73,7 @@ def in_range_headlines(headlines: DataFrame, after: str, before: str,
         "headline_category", "headline_text")
     kept = parsed.where(in_open_range("publish_date", after, before)
                         & F.col("headline_text").isNotNull())
-    return spread(kept, min_partitions).withColumn("norm_text", normalize_headline("headline_text"))
+    return with_norm_text(spread(kept, min_partitions))
 
 
 def _dictionary_array(dictionary: DataFrame) -> Column:
