@@ -115,3 +115,15 @@ SELECT 'negative' AS polarity, word, ln(n_neg / t_neg) - ln(n_all / t_all) AS sc
 REVIEW_TOKENS_SQL = """WITH t AS (SELECT review_id, stars, regexp_extract_all(text, '[A-Za-z0-9_]+') AS w
   FROM reviews WHERE text IS NOT NULL)
 SELECT review_id, CAST(generate_subscripts(w, 1) AS INTEGER) AS pos, stars, unnest(w) AS word FROM t"""
+REVIEW_LEXICON_SCORES_SQL = f"""WITH {_OCC},
+t AS (SELECT sum(n_all) AS t_all, sum(n_pos) AS t_pos, sum(n_neg) AS t_neg FROM counts),
+f AS (SELECT * FROM counts, t WHERE n_all > 1000),
+sc AS (SELECT word, CASE WHEN n_pos > 0 THEN ln(n_pos / t_pos) - ln(n_all / t_all) END AS p,
+              CASE WHEN n_neg > 0 THEN ln(n_neg / t_neg) - ln(n_all / t_all) END AS q FROM f),
+one AS (SELECT DISTINCT ON (review_id) review_id, text FROM reviews WHERE text IS NOT NULL),
+tok AS (SELECT review_id, unnest(regexp_extract_all(text, '[A-Za-z0-9_]+')) AS word FROM one),
+per AS (SELECT review_id, count(*) AS k, coalesce(sum(sc.p), 0) AS ps, coalesce(sum(sc.q), 0) AS ns
+        FROM tok LEFT JOIN sc USING (word) GROUP BY review_id)
+SELECT r.review_id, r.stars, coalesce(per.k, 0) AS n_tokens, coalesce(per.ps, 0.0) AS pos_score,
+       coalesce(per.ns, 0.0) AS neg_score, coalesce(per.ps, 0.0) - coalesce(per.ns, 0.0) AS net
+FROM reviews r LEFT JOIN per USING (review_id) WHERE r.text IS NOT NULL"""
