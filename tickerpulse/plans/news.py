@@ -77,9 +77,12 @@ def singleton_matched_headlines(spark: SparkSession, data_dir: str) -> DataFrame
 def mention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions per company counting only unrepeated headlines, most first."""
     tags = NewsStudy(spark, data_dir).tags()
-    single = matching.singleton_matched_texts(tags)
-    kept = tags.join(single, "norm_text", "left_semi")
-    return kept.groupBy("entity").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "entity")
+    # Every copy of a text has the same match, so one aggregate per text gives both its
+    # copy count and its entity; no join back to the (possibly hot) repeated texts.
+    texts = tags.groupBy("norm_text").agg(F.count("*").alias("_copies"),
+                                          F.min("entity").alias("entity"))
+    single = texts.where(F.col("_copies") == 1)
+    return single.groupBy("entity").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "entity")
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
