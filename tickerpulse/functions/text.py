@@ -53,9 +53,16 @@ def ascii_fold(col: Column | str) -> Column:
 
 
 def normalize_headline(col: Column | str) -> Column:
-    """Headline text with double quotes removed, folded, then lower-cased."""
+    """Headline text with double quotes removed, folded, then lower-cased.
+
+    Pure-ASCII text decomposes to itself, so only other texts are handed to the
+    Python fold; ASCII rows send it a NULL and are lower-cased on the JVM. One pass,
+    and the Arrow batches carry almost nothing for the common case.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(ascii_fold(F.replace(c, F.lit('"'), F.lit(""))))
+    unquoted = F.replace(c, F.lit('"'), F.lit(""))
+    folded = ascii_fold(F.when(~is_ascii(unquoted), unquoted))
+    return F.lower(F.coalesce(folded, unquoted))
 
 
 def is_ascii(col: Column | str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.dates import in_open_range, parse_compact_date
-from tickerpulse.functions.text import is_ascii, normalize_headline
+from tickerpulse.functions.text import normalize_headline
 from tickerpulse.sources.store import checkpointed
 
 MAX_BROADCAST_ENTITIES = 20_000
@@ -33,16 +33,8 @@ GRAM_LENGTH = 3
 
 def with_norm_text(rows: DataFrame, text_col: str = "headline_text",
                    out: str = "norm_text") -> DataFrame:
-    """Add the normalised text. Pure-ASCII texts, which decompose to themselves, are
-    lower-cased on the JVM; only the rest pass through the Python fold. The two
-    branches read one exchange or scan, so the input is not read twice."""
-    text = F.col(text_col)
-    if rows.isStreaming:
-        return rows.withColumn(out, normalize_headline(text))
-    plain = rows.where(text.isNull() | is_ascii(text)).withColumn(
-        out, F.lower(F.replace(text, F.lit('"'), F.lit(""))))
-    other = rows.where(~is_ascii(text)).withColumn(out, normalize_headline(text))
-    return plain.unionByName(other)
+    """Add the normalised text (see ``normalize_headline``)."""
+    return rows.withColumn(out, normalize_headline(F.col(text_col)))
 
 
 def normalized_headlines(headlines: DataFrame) -> DataFrame:
