@@ -167,3 +167,16 @@ def test_reviews_tokens_law(spark, sf001):
     counts = reviews.review_word_counts(spark, sf001).agg(F.sum("n_all"), F.sum("n_pos"), F.sum("n_neg")).first()
     assert (totals["t_all"], totals["t_pos"], totals["t_neg"]) == tuple(counts)
     assert reviews.review_tokens(spark, sf001).count() == totals["t_all"]
+
+
+def test_fold_is_the_only_python_step(spark, sf001):
+    for df in (news.mention_counts(spark, sf001), news.first_entity_tags(spark, sf001),
+               reviews.review_word_counts(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan
+    study = NewsStudy(spark, sf001)
+    from tickerpulse.operators.matching import tag_first_entity
+    plan = tag_first_entity(study.in_range(), study.dictionary())._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("Scan parquet") == 2

@@ -146,6 +146,16 @@ def mention_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("entity", "publish_date", "volume", "prev_volume", "volume_ratio")
 
 
+def reaction_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per newspaper section: mentions, priced mentions, rises of 5% or more and the hit rate,
+    to see whose coverage tends to coincide with moves."""
+    r = NewsStudy(spark, data_dir).reactions()
+    agg = r.groupBy("headline_category").agg(
+        F.count("*").alias("n"), F.count_if(F.col("status") == "ok").alias("n_priced"),
+        F.count_if(F.col("flag") == 1).alias("hits"))
+    return agg.withColumn("hit_pct", F.col("hits").cast("double") * 100 / F.col("n"))
+
+
 def hit_rate_vs_base_rate(spark: SparkSession, data_dir: str, threshold: float = 5.0,
                           min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """Each well-covered company's mention-day hit rate against its any-day rise rate."""
@@ -292,3 +302,8 @@ REACTION_FLAGS_SQL = f"""{_RX}{PROBE_CTE}
 SELECT entity, list(flag ORDER BY publish_date, flag) AS flags FROM probe GROUP BY entity"""
 PRICE_INGEST_SQL = (f"WITH {QUOTES_CTE} SELECT symbol, trade_date, open, high, low, close, adj_close, volume "
                     "FROM quotes")
+REACTION_BY_CATEGORY_SQL = f"""{_RX}
+SELECT headline_category, count(*) AS n, count(*) FILTER (WHERE status = 'ok') AS n_priced,
+       count(*) FILTER (WHERE flag = 1) AS hits,
+       CAST(count(*) FILTER (WHERE flag = 1) AS DOUBLE) * 100 / count(*) AS hit_pct
+FROM rxf GROUP BY headline_category"""
