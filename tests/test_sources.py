@@ -76,3 +76,26 @@ def test_word_counts_from_raw_files(spark, sf001, workdir):
     from_json = word_counts(raw.read_review_json(spark, path))
     from_parquet = reviews.review_word_counts(spark, sf001)
     assert sorted(from_json.collect()) == sorted(from_parquet.collect())
+
+
+def test_flagship_from_original_files(spark, sf001, workdir):
+    """Write the inputs in their original formats and run the flagship job on them."""
+    paths = {}
+    for name in ("headlines", "companies", "match_stoplist"):
+        out = os.path.join(workdir, name)
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.option("header", True) \
+            .option("escape", '"').csv(out)
+        paths[name] = out
+    price_dir = os.path.join(workdir, "prices")
+    os.makedirs(price_dir)
+    for r in spark.read.parquet(f"{sf001}/prices.parquet").select("file_name").distinct().collect():
+        rows = spark.read.parquet(f"{sf001}/prices.parquet").where(F.col("file_name") == r["file_name"])
+        with open(os.path.join(price_dir, r["file_name"]), "w") as f:
+            f.write("Date,open,high,low,close,adj_close,volume\n")
+            for p in rows.drop("file_name").collect():
+                f.write(",".join("" if v is None else v for v in p) + "\n")
+    paths["prices"] = os.path.join(price_dir, "*_data.csv")
+    files = raw.FileTables(spark, paths)
+    from_files = prices.headline_impact(spark, "", raw=files).collect()
+    from_parquet = prices.headline_impact(spark, sf001).collect()
+    assert from_files == from_parquet and from_files

@@ -14,6 +14,7 @@ from tickerpulse.functions.dates import in_open_range
 from tickerpulse.operators import market
 from tickerpulse.plans.news import TAGS_CTE, timelines_from
 from tickerpulse.plans.study import MIN_MENTIONS, NewsStudy
+from tickerpulse.sources.raw import RawTables
 
 REACTION_COLUMNS = ["entity", "symbol", "publish_date", "close", "base_close", "pct_change",
                     "flag", "status"]
@@ -29,9 +30,11 @@ def impact_table(study: NewsStudy, min_mentions: int = MIN_MENTIONS) -> DataFram
     return rates.select("entity", "n", "n_priced", "hits", "hit_pct")
 
 
-def headline_impact(spark: SparkSession, data_dir: str, min_mentions: int = MIN_MENTIONS) -> DataFrame:
-    """Per well-covered company, the share of its mentions on a day its close rose 5% or more."""
-    study = NewsStudy(spark, data_dir)
+def headline_impact(spark: SparkSession, data_dir: str, min_mentions: int = MIN_MENTIONS,
+                    raw: RawTables | None = None) -> DataFrame:
+    """Per well-covered company, the share of its mentions on a day its close rose 5% or more.
+    ``raw`` reads the inputs from their original files instead of ``data_dir``."""
+    study = NewsStudy(spark, data_dir, raw=raw)
     return impact_table(study, min_mentions).orderBy(F.desc("hit_pct"), "entity")
 
 

@@ -29,9 +29,10 @@ class NewsStudy:
 
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None,
                  after: str = STUDY_AFTER, before: str = STUDY_BEFORE,
-                 threshold: float = RISE_THRESHOLD, match_strategy: str = "auto"):
+                 threshold: float = RISE_THRESHOLD, match_strategy: str = "auto",
+                 raw: RawTables | None = None):
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = raw or RawTables(spark, data_dir)
         self.store = store or TableStore(spark)
         self.after, self.before = after, before
         self.threshold = threshold

@@ -141,3 +141,31 @@ def read_play_json(spark: SparkSession, path: str) -> DataFrame:
 def parse_json_column(df: DataFrame, column: str, schema: T.StructType) -> DataFrame:
     """Expand a column of JSON text into typed columns."""
     return df.select(F.from_json(F.col(column), schema).alias("_j")).select("_j.*")
+
+
+class FileTables(RawTables):
+    """The same raw tables read from the original files instead of Parquet.
+
+    ``paths`` maps a table name to its location: CSV files for ``headlines``,
+    ``companies``, ``match_stoplist`` and ``alias_files``, a glob of
+    ``<SYMBOL>_data.csv`` files for ``prices``, JSON Lines for ``reviews`` and
+    ``plays``. Tables without a path fall back to ``<data_dir>/<name>.parquet``.
+    """
+
+    CSV_SCHEMAS = {"headlines": HEADLINE_SCHEMA, "companies": COMPANY_SCHEMA,
+                   "match_stoplist": STOPLIST_SCHEMA, "alias_files": ALIAS_FILE_SCHEMA}
+    JSON_SCHEMAS = {"reviews": REVIEW_SCHEMA, "plays": PLAY_SCHEMA}
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str], data_dir: str = ""):
+        super().__init__(spark, data_dir)
+        self.paths = paths
+
+    def table(self, name: str) -> DataFrame:
+        path = self.paths.get(name)
+        if path is None:
+            return super().table(name)
+        if name == "prices":
+            return read_price_files(self.spark, path)
+        if name in self.JSON_SCHEMAS:
+            return read_json_lines(self.spark, path, self.JSON_SCHEMAS[name])
+        return read_csv(self.spark, path, self.CSV_SCHEMAS[name])
