@@ -180,3 +180,26 @@ def test_fold_is_the_only_python_step(spark, sf001):
         .executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert plan.count("Scan parquet") == 2
+
+
+def test_headline_sentiment_brute_force(spark, sf001):
+    import re
+    from collections import defaultdict
+    from tickerpulse.plans import sentiment
+    out = {r["tone"]: r for r in sentiment.headline_sentiment(spark, sf001).collect()}
+    scores = defaultdict(float)
+    for r in reviews.word_polarity(spark, sf001).collect():
+        scores[r["word"]] += r["score"] if r["polarity"] == "positive" else -r["score"]
+    study = NewsStudy(spark, sf001)
+    groups = defaultdict(list)
+    for r in study.reactions().select("headline_text", "status", "flag", "pct_change").collect():
+        tone_score = sum(scores.get(w, 0.0) for w in re.findall("[A-Za-z0-9_]+", r["headline_text"].lower()))
+        tone = "positive" if tone_score > 0 else "negative" if tone_score < 0 else "neutral"
+        groups[tone].append((r, tone_score))
+    assert set(out) == set(groups)
+    for tone, rows in groups.items():
+        got = out[tone]
+        assert got["n"] == len(rows)
+        assert got["hits"] == sum(1 for r, _ in rows if r["flag"] == 1)
+        assert got["n_priced"] == sum(1 for r, _ in rows if r["status"] == "ok")
+        assert abs(got["mean_tone_score"] - sum(s for _, s in rows) / len(rows)) < 1e-9
