@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.dates import in_open_range
+from tickerpulse.functions.numbers import signed_move
 from tickerpulse.operators import market
 from tickerpulse.plans.news import TAGS_CTE, timelines_from
 from tickerpulse.plans.study import MIN_MENTIONS, NewsStudy
@@ -76,13 +77,10 @@ def mean_hit_rate(spark: SparkSession, data_dir: str, min_mentions: int = MIN_ME
 def signed_moves(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
     """Per company: mention-day rises, falls, flat days and unpriced mentions."""
     r = NewsStudy(spark, data_dir).reactions()
-    ok = F.col("status") == "ok"
+    move = signed_move("pct_change", threshold)
     return r.groupBy("entity").agg(
-        F.count_if(ok & (F.col("pct_change") >= threshold)).alias("n_rise"),
-        F.count_if(ok & (F.col("pct_change") <= -threshold)).alias("n_fall"),
-        F.count_if(ok & (F.col("pct_change") > -threshold) & (F.col("pct_change") < threshold))
-        .alias("n_flat"),
-        F.count_if(~ok).alias("n_unpriced"))
+        F.count_if(move == 1).alias("n_rise"), F.count_if(move == -1).alias("n_fall"),
+        F.count_if(move == 0).alias("n_flat"), F.count_if(move == 100).alias("n_unpriced"))
 
 
 def next_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
