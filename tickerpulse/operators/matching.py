@@ -73,12 +73,16 @@ def _dictionary_array(dictionary: DataFrame) -> Column:
     return dictionary.agg(F.sort_array(F.collect_list(entries)).alias("d")).scalar()
 
 
-def _choose(dictionary: DataFrame, strategy: str, max_broadcast_entities: int) -> str:
-    if strategy != "auto":
-        return strategy
+def choose_strategy(dictionary: DataFrame,
+                    max_broadcast_entities: int = MAX_BROADCAST_ENTITIES) -> str:
+    """'broadcast' while the dictionary has at most ``max_broadcast_entities`` keys, else 'grams'."""
     return "broadcast" if dictionary.count() <= max_broadcast_entities else "grams"
 
 
+def _choose(dictionary: DataFrame, strategy: str, max_broadcast_entities: int) -> str:
+    return strategy if strategy != "auto" else choose_strategy(dictionary, max_broadcast_entities)
+
+
 def _with_dictionary(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     # Subqueries may not sit inside a lambda, so the array is projected first;
     # the optimizer folds the projection into the expression that reads it.

@@ -57,7 +57,7 @@ def all_entity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each in-range headline with every key it contains, ranked by register order."""
     study = NewsStudy(spark, data_dir)
     tagged = matching.tag_all_entities(study.in_range(), study.dictionary(),
-                                       strategy=study.match_strategy)
+                                       strategy=study.strategy())
     return tagged.select("publish_date", "headline_text", "entity", "rank")
 
 
@@ -65,7 +65,7 @@ def headline_mention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each in-range headline flagged 1 when it names any company, else 0."""
     study = NewsStudy(spark, data_dir)
     flagged = matching.flag_mentions(study.in_range(), study.dictionary(),
-                                     strategy=study.match_strategy)
+                                     strategy=study.strategy())
     return flagged.select("publish_date", "headline_text", "mentioned")
 
 

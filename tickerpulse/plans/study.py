@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse.operators.entities import build_dictionary, explain_company_names
 from tickerpulse.operators.market import daily_quotes, price_reactions
-from tickerpulse.operators.matching import in_range_headlines, tag_first_entity
+from tickerpulse.operators.matching import choose_strategy, in_range_headlines, tag_first_entity
 from tickerpulse.sources.raw import RawTables
 from tickerpulse.sources.store import TableStore
 
@@ -53,6 +53,12 @@ class NewsStudy:
         return self._stage("entity_dictionary", lambda: build_dictionary(
             self.raw.companies(), self.raw.stoplist()))
 
+    def strategy(self) -> str:
+        """The matching strategy, resolved once per study from the dictionary's size."""
+        if self.match_strategy == "auto":
+            self.match_strategy = choose_strategy(self.dictionary())
+        return self.match_strategy
+
     def in_range(self) -> DataFrame:
         """In-range headline rows with norm_text (not stored: one scan feeds each use)."""
         return in_range_headlines(self.raw.headlines(), self.after, self.before,
@@ -62,7 +68,7 @@ class NewsStudy:
         """First-entity tags: publish_date, headline_category, headline_text, norm_text,
         entity, symbol, ordinal."""
         return self._stage("first_entity_tags", lambda: tag_first_entity(
-            self.in_range(), self.dictionary(), strategy=self.match_strategy))
+            self.in_range(), self.dictionary(), strategy=self.strategy()))
 
     def quotes(self) -> DataFrame:
         """One typed quote per (symbol, trade_date)."""
