@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.dates import in_open_range, parse_compact_date
 from tickerpulse.functions.text import normalize_headline
-from tickerpulse.sources.store import checkpointed
 
-MAX_BROADCAST_ENTITIES = 20_000
+# Above this many keys the prefix join beats testing every key against every row.
+MAX_BROADCAST_ENTITIES = 300
 GRAM_LENGTH = 3
 
 
@@ -93,28 +93,39 @@ def _matches_array(text: Column) -> Column:
     return F.filter("_dict", lambda e: F.instr(text, e["entity"]) > 0)
 
 
-def _with_row_ids(rows: DataFrame) -> DataFrame:
-    # Ids are read by the candidate branch and by the join back, so they are fixed
-    # once by writing the rows out.
-    return checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
+def _gram_hits(rows: DataFrame, dictionary: DataFrame, text_col: str, how: str = "inner",
+               k: int = GRAM_LENGTH) -> DataFrame:
+    """Every (row, text position, key) where the key occurs, with the row's own columns.
 
-
-def _gram_candidates(rows: DataFrame, dictionary: DataFrame, text_col: str,
-                     k: int = GRAM_LENGTH) -> DataFrame:
-    """(_row, ordinal, entity, symbol) for every key occurring in the row's text."""
+    Rows get an id and are exploded into their 1..k character prefixes in one
+    branch, so the id is read exactly once per row. The keys side joins by its
+    first k characters (broadcast by adaptive execution when it is small); a
+    candidate counts only when the text at that position equals the whole key.
+    With ``how='left'`` positions without a verified key are kept with NULL key
+    columns, so every input row survives.
+    """
     text = F.col(text_col)
+    payload = rows.columns
     positions = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(
-        F.array().cast("array<int>"))
-    at = rows.select("_row", text_col, F.explode(positions).alias("_pos"))
+        F.array(F.lit(0)))
+    with_id = rows.withColumn("_row", F.monotonically_increasing_id())
+    at = with_id.select("_row", *payload, F.explode(positions).alias("_pos"))
     prefixes = F.array_distinct(F.array(*[F.substring(text, F.col("_pos"), n)
                                           for n in range(1, k + 1)]))
-    grams = at.select("_row", text_col, "_pos", F.explode(prefixes).alias("_key"))
+    grams = at.select("_row", *payload, "_pos", F.explode(prefixes).alias("_key"))
     keys = dictionary.select("ordinal", "entity", "symbol",
                              F.substring("entity", 1, k).alias("_key"),
                              F.length("entity").alias("_len"))
-    hits = grams.join(keys, "_key").where(
-        F.substring(text, F.col("_pos"), F.col("_len")) == F.col("entity"))
-    return hits.select("_row", "ordinal", "entity", "symbol").distinct()
+    verified = F.substring(text, F.col("_pos"), F.col("_len")) == F.col("entity")
+    joined = grams.join(keys, "_key", how)
+    if how == "inner":
+        return joined.where(verified)
+    return joined.withColumn("_hit", F.coalesce(verified, F.lit(False)))
+
+
+def _first_of(cols: list[str]) -> list[Column]:
+    # Every exploded row of one input row carries the same values.
+    return [F.first(c).alias(c) for c in cols]
 
 
 def tag_first_entity(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text",
@@ -130,15 +141,13 @@ def tag_first_entity(rows: DataFrame, dictionary: DataFrame, text_col: str = "no
         # evaluate the fold a second time.
         tagged = with_first.select(*rows.columns, F.explode(
             F.filter(F.array("_first"), lambda m: m.isNotNull())).alias("_first"))
-        return tagged.select(*rows.columns, F.col("_first.entity").alias("entity"),
-                             F.col("_first.symbol").alias("symbol"),
-                             F.col("_first.ordinal").alias("ordinal"))
-    with_id = _with_row_ids(rows)
-    best = (_gram_candidates(with_id, dictionary, text_col).groupBy("_row")
-            .agg(F.min(F.struct("ordinal", "entity", "symbol")).alias("_first")))
-    return with_id.join(best, "_row").select(
-        *rows.columns, F.col("_first.entity").alias("entity"),
-        F.col("_first.symbol").alias("symbol"), F.col("_first.ordinal").alias("ordinal"))
+    else:
+        hits = _gram_hits(rows, dictionary, text_col)
+        tagged = hits.groupBy("_row").agg(
+            *_first_of(rows.columns), F.min(F.struct("ordinal", "entity", "symbol")).alias("_first"))
+    return tagged.select(*rows.columns, F.col("_first.entity").alias("entity"),
+                         F.col("_first.symbol").alias("symbol"),
+                         F.col("_first.ordinal").alias("ordinal"))
 
 
 def tag_all_entities(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text",
@@ -152,11 +161,11 @@ def tag_all_entities(rows: DataFrame, dictionary: DataFrame, text_col: str = "no
         return exploded.select(
             *rows.columns, F.col("_m.entity").alias("entity"), F.col("_m.symbol").alias("symbol"),
             F.col("_m.ordinal").alias("ordinal"), (F.col("_pos") + 1).cast("int").alias("rank"))
-    with_id = _with_row_ids(rows)
-    cands = _gram_candidates(with_id, dictionary, text_col)
-    ranked = cands.withColumn(
+    hits = _gram_hits(rows, dictionary, text_col)
+    pairs = hits.groupBy("_row", "ordinal", "entity", "symbol").agg(*_first_of(rows.columns))
+    ranked = pairs.withColumn(
         "rank", F.row_number().over(Window.partitionBy("_row").orderBy("ordinal")).cast("int"))
-    return with_id.join(ranked, "_row").select(*rows.columns, "entity", "symbol", "ordinal", "rank")
+    return ranked.select(*rows.columns, "entity", "symbol", "ordinal", "rank")
 
 
 def flag_mentions(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text",
@@ -168,10 +177,10 @@ def flag_mentions(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_
         found = F.exists("_dict", lambda e: F.instr(F.col(text_col), e["entity"]) > 0)
         return _with_dictionary(rows, dictionary).select(
             *rows.columns, F.when(found, 1).otherwise(0).cast("int").alias("mentioned"))
-    with_id = _with_row_ids(rows)
-    hit_rows = _gram_candidates(with_id, dictionary, text_col).select("_row").distinct()
-    flagged = with_id.join(hit_rows.withColumn("_hit", F.lit(1)), "_row", "left")
-    return flagged.select(*rows.columns, F.coalesce("_hit", F.lit(0)).cast("int").alias("mentioned"))
+    hits = _gram_hits(rows, dictionary, text_col, how="left")
+    flagged = hits.groupBy("_row").agg(*_first_of(rows.columns), F.max("_hit").alias("_any"))
+    return flagged.select(*rows.columns, F.when(F.col("_any"), 1).otherwise(0).cast("int")
+                          .alias("mentioned"))
 
 
 def singleton_matched_texts(flagged_or_tagged: DataFrame, text_col: str = "norm_text") -> DataFrame:
