@@ -3,8 +3,8 @@
 A legal name such as ``The_Tamsar_Hotels_Limited`` becomes the clean name
 ``the tamsar hotels`` and the entity ``the tamsar``: the first two words, which
 is how headlines name companies. Register order (``row_no``) decides which
-company owns a key that several names share. The register is small, so these
-operators work on it whole; the stop lists join in by equality.
+company owns a key that several names share. The stop lists join in by equality;
+the planner broadcasts them after measuring their size.
 """
 
 from __future__ import annotations
@@ -39,8 +39,7 @@ def explain_company_names(companies: DataFrame, stoplist: DataFrame) -> DataFram
         F.col("term").alias("clean_name"), F.lit(True).alias("_excluded"))
     ignored = stop_terms(stoplist, IGNORE_ALIAS).select(
         F.col("term").alias("entity"), F.lit(True).alias("_ignored"))
-    flagged = (keyed.join(F.broadcast(excluded), "clean_name", "left")
-               .join(F.broadcast(ignored), "entity", "left"))
+    flagged = keyed.join(excluded, "clean_name", "left").join(ignored, "entity", "left")
     early = (F.when(F.col("clean_name").isNull(), "no_limited")
              .when(F.length("clean_name") <= 3, "too_short")
              .when(F.col("_excluded").isNotNull(), "excluded_name")

@@ -161,7 +161,7 @@ def calendar_probe_flags(mentions: DataFrame, alias_files: DataFrame, prices: Da
     month, which is the rule being reproduced.
     """
     files = alias_files.select(F.col("alias").alias("entity"), "file_name")
-    tagged = mentions.join(F.broadcast(files), "entity", "left")
+    tagged = mentions.join(files, "entity", "left")
     keys = tagged.select("file_name", date).where(F.col("file_name").isNotNull()).distinct()
     d, day = F.col(date), F.dayofmonth(F.col(date))
     probes = keys.select(
