@@ -72,14 +72,3 @@ class TableStore:
             return []
         return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back, its lineage cut.
-
-    Use it before a value that is only stable within one evaluation (such as a
-    generated row id) is read by two branches of a plan.
-    """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint(eager=True)
