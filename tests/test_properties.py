@@ -107,3 +107,23 @@ def test_event_laws(spark, sf001):
     by_entity = news.event_window_by_entity(spark, sf001).collect()
     assert sum(r["n_before"] for r in by_entity) == totals["n_before"]
     assert sum(r["n_after"] for r in by_entity) == totals["n_after"]
+
+
+def test_section_shares_and_price_profiles(spark, sf001):
+    from collections import defaultdict
+    from tickerpulse.plans import profiles
+    shares = defaultdict(float)
+    for r in news.event_category_volume(spark, sf001).collect():
+        shares[r["date"]] += r["share_pct"]
+        assert r["period"] == ("before" if r["day_offset"] <= 0 else "after")
+    assert shares and all(abs(v - 100.0) < 1e-9 for v in shares.values())
+    lines = {r["file_name"]: r["count"] for r in
+             spark.read.parquet(f"{sf001}/prices.parquet").groupBy("file_name").count().collect()}
+    profile = profiles.price_non_null_counts(spark, sf001).collect()
+    assert {r["file_name"] for r in profile} == set(lines)
+    assert all(0 <= r["n"] <= lines[r["file_name"]] for r in profile)
+    assert len(profile) == 7 * len(lines)
+    count = profiles.category_count(spark, sf001).first()["n"]
+    assert count == profiles.category_values(spark, sf001).count()
+    audit = profiles.limited_token_audit(spark, sf001).first()
+    assert audit["n_without"] == profiles.names_without_limited(spark, sf001).count()
