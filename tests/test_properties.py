@@ -127,3 +127,16 @@ def test_section_shares_and_price_profiles(spark, sf001):
     assert count == profiles.category_values(spark, sf001).count()
     audit = profiles.limited_token_audit(spark, sf001).first()
     assert audit["n_without"] == profiles.names_without_limited(spark, sf001).count()
+
+
+def test_dictionary_laws(spark, data_root):
+    import os
+    for folder in ("sf0.01", "odd"):
+        d = os.path.join(data_root, folder)
+        explained = news.clean_company_names(spark, d)
+        kept = rows_of(explained.where(F.col("reason") == "kept").withColumnRenamed("row_no", "ordinal"),
+                       ["ordinal", "symbol", "clean_name", "entity"])
+        assert kept == rows_of(news.entity_dictionary(spark, d), ["ordinal", "symbol", "clean_name", "entity"])
+        for r in news.alias_collisions(spark, d).collect():
+            assert r["n_companies"] == len(r["symbols"]) >= 2
+            assert r["winner_symbol"] == r["symbols"][0]
