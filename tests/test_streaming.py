@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import functions as F
 
 from tickerpulse.plans import news, prices, reviews
 from tickerpulse.plans.study import NewsStudy
@@ -64,3 +65,21 @@ def test_word_count_stream_restart(spark, sf001, workdir):
     want = {r["word"]: (r["n_all"], r["n_pos"], r["n_neg"])
             for r in reviews.review_word_counts(spark, sf001).collect()}
     assert got == want
+
+
+def test_late_rows_update_their_day(spark, sf001, workdir):
+    source = os.path.join(workdir, "late")
+    heads = spark.read.parquet(os.path.join(sf001, "headlines.parquet"))
+    # Newest rows arrive first and the oldest last, each group in its own files.
+    newer = heads.where(F.col("publish_date") >= "20080701")
+    older = heads.where(~(F.col("publish_date") >= "20080701") | F.col("publish_date").isNull())
+    newer.repartition(2).write.mode("overwrite").parquet(os.path.join(source, "a"))
+    older.repartition(2).write.mode("append").parquet(os.path.join(source, "a"))
+    study = NewsStudy(spark, sf001, store=TableStore(spark, namespace=f"late-{os.path.basename(workdir)}"))
+    stream = jobs.read_stream(spark, os.path.join(source, "a"), HEADLINE_SCHEMA, max_files_per_trigger=1)
+    query, table = jobs.start_daily_mentions(stream, study.dictionary(), study.store, study.after,
+                                             study.before)
+    query.awaitTermination()
+    tags = news.first_entity_tags(spark, sf001).groupBy("entity", "publish_date").count()
+    assert counts(table.current(spark), ["entity", "publish_date"], "n") == \
+        counts(tags, ["entity", "publish_date"], "count")
