@@ -6,10 +6,16 @@ texts, spans or files, the job reports digests of them, one row per document.
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import line_dedup, mixing, secret_scan, simhash
+from tickerpulse.llm import decontaminate, fingerprints, line_dedup, mixing, secret_scan, simhash, token_counts, token_records
 
 #: Weights of the documents' tree: running text before tables, English before other languages.
 MIX_LEVELS = ["domain", "lang", "source"]
@@ -63,3 +69,45 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the first document of its near-duplicate group."""
     out = simhash.near_duplicates(documents(spark, data_dir), shingle_words=3, distance=3)
     return out.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold runs of ten words of the benchmark, and how many of their words that covers."""
+    out = decontaminate.find_benchmark_items(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    n_hit = F.size("hits").cast("long")
+    return out.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                      F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they are."""
+    out = fingerprints.fingerprint_edits(documents(spark, data_dir))
+    return out.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                      "edited_fingerprint", "near_edited", "near_next")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token-id records, read them back, and describe what was read."""
+    return describe_records(token_records.write_records(
+        documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2))
+
+
+def describe_records(index: DataFrame) -> DataFrame:
+    """Place, number and checksum of each document's ids, from the record files that ``index`` names."""
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(x, f"<u{w}") for x, w in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(map(len, ids), pa.int64()),
+                 pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64())],
+                ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return token_records.read_records(index).mapInArrow(
+        described, f"doc_id {index.schema['doc_id'].dataType.simpleString()}, start long, n_tokens long, ids_crc32 long")
+
+
+def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters and tokens of each document under a unigram tokenizer."""
+    vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(documents(spark, data_dir), vocabulary)
