@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.texts import id_and_text
+from tickerpulse.llm.texts import map_texts
 
 #: Letters and digits as they are, A-Z lower-cased, other ASCII to spaces; bytes of other characters as they are.
 _NORMAL = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in (bytes(range(256)).lower()))
@@ -78,12 +78,12 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple[int, list[di
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
                          text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
-                         automaton_bytes: int = 32 << 20) -> DataFrame:
+                         automaton_bytes: int = 32 << 20, carry: Sequence[str] = ()) -> DataFrame:
     """Find every run of ``window`` words that documents share with benchmark items.
 
     Returns ``doc_id``, ``n_words``, ``hits`` (each word inside a match: its number, and its start
     and end in the original text in code points, end exclusive) and ``items`` (ids of the items
-    found, as strings). An item with fewer words is searched as a whole; one without words is
+    found, as strings), and the columns that ``carry`` names. An item with fewer words is searched as a whole; one without words is
     never found.
 
     One automaton over the normalised items reads each text once. The items go to every task, so
@@ -93,29 +93,30 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 10
     Null texts have no words. Rows that share an id each get a row, unless several automata were
     needed; then their findings are one row.
     """
-    texts = id_and_text(docs, id_col, text_col)
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // automaton_bytes
-    schema = (f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_words long, "
-              "hits array<struct<word:int,start:int,end:int>>, items array<string>")
-    kinds = pa.list_(pa.struct([("word", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])), pa.list_(pa.string())
+    fields = "n_words long, hits array<struct<word:int,start:int,end:int>>, items array<string>"
+    kinds = pa.int64(), pa.list_(pa.struct([("word", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])), pa.list_(pa.string())
 
     def scan(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
         patterns = docs.sparkSession.sparkContext.broadcast(windows([(str(r.item), r.text) for r in own], window))
 
-        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scanner():
             automaton = build_automaton(patterns.value)
-            for batch in batches:
-                n, hits, names = zip(*(scan_text(t.as_py(), automaton) for t in batch.column(1))) if len(batch) else ((), (), ())
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(hits, kinds[0]),
-                                                  pa.array(names, kinds[1])], ["doc_id", "n_words", "hits", "items"])
 
-        return texts.mapInArrow(found, schema)
+            def scan_all(texts: list[str]) -> list[pa.Array]:
+                columns = zip(*(scan_text(t, automaton) for t in texts)) if texts else [()] * 3
+                return [pa.array(c, k) for c, k in zip(columns, kinds)]
+
+            return scan_all
+
+        return map_texts(docs, scanner, fields, id_col, text_col, carry)
 
     out = reduce(DataFrame.unionByName, map(scan, range(blocks)))
     if blocks == 1:
         return out
     together = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return out.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), together("hits"), together("items"))
+    return out.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), together("hits"), together("items"),
+                                     *[F.first(c).alias(c) for c in carry])

@@ -15,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import decontaminate, fingerprints, line_dedup, mixing, secret_scan, simhash, token_counts, token_records
+from tickerpulse.llm import (
+    decontaminate, fingerprints, line_dedup, mixing, repeats, secret_scan, simhash, token_counts,
+    token_records, toxicity,
+)
 
 #: Weights of the documents' tree: running text before tables, English before other languages.
 MIX_LEVELS = ["domain", "lang", "source"]
@@ -111,3 +114,19 @@ def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters and tokens of each document under a unigram tokenizer."""
     vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.count_tokens(documents(spark, data_dir), vocabulary)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from four fifths of the labels; the rest is held out for checks."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    out = toxicity.score_toxicity(documents(spark, data_dir), labels)
+    return out.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 400 bytes that occur more than once are removed."""
+    out = repeats.remove_repeats(documents(spark, data_dir), length=400, keep_first=False)
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return out.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

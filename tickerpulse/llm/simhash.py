@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.components import connected_components
-from tickerpulse.llm.texts import id_and_text
+from tickerpulse.llm.texts import map_texts
 from tickerpulse.sources.store import TableStore
 
 BITS = 64
@@ -50,14 +50,10 @@ def simhash(text: str, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``fingerprint`` (long) of each document; a null text has no words."""
-    texts = id_and_text(docs, id_col, text_col)
+    def hasher():
+        return lambda texts: [pa.array([simhash(t, shingle_words) for t in texts], pa.int64())]
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = [simhash(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
-
-    return texts.mapInArrow(hashed, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    return map_texts(docs, hasher, "fingerprint long", id_col, text_col)
 
 
 def bit_statistics(prints: DataFrame) -> tuple[int, np.ndarray]:

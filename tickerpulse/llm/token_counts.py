@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import log
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tickerpulse.llm.texts import id_and_text
+from tickerpulse.llm.texts import map_texts
 
 SPACE = "▁"
 #: What an unknown character costs below the least score, as unigram tokenizers have it.
@@ -109,15 +107,10 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: s
     but at their start and no line break, so a text's best split consists of its words' best splits.
     Bytes stand for unknown characters. Null and empty texts have no tokens. Every row gets a row.
     """
-    texts = id_and_text(docs, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts():
         own = counter(shared.value)
-        for batch in batches:
-            n = [own.count_text(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n, pa.int64())],
-                                             ["doc_id", "n_chars", "n_tokens"])
+        return lambda texts: [pa.array(map(len, texts), pa.int64()), pa.array(map(own.count_text, texts), pa.int64())]
 
-    return texts.withColumn("n_chars", F.char_length("text").cast("long")).mapInArrow(
-        counted, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_chars long, n_tokens long")
+    return map_texts(docs, counts, "n_chars long, n_tokens long", id_col, text_col)
