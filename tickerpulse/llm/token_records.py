@@ -12,10 +12,13 @@ The index is a Parquet table that says where each document's record lies.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,10 @@ from tokenizers import Tokenizer
 from tickerpulse.llm.texts import id_and_text
 from tickerpulse.sources.store import TableStore
 
+#: A comma or full stop after a letter or digit, with nothing behind it that would belong to it.
+_MARK = re.compile(r"[,.](?<=[^\W_][,.])(?=\s|\Z)")
 #: Words whose ids an encoder remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 #: Characters that are encoded together.
 CHUNK = 1 << 20
 
@@ -73,31 +78,35 @@ class Encoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
+        # For lower-case words of letters alone: they need no normalising and no search for their ends.
+        parts = json.loads(definition)
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        parts |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}}
+        self.letters = Tokenizer.from_str(json.dumps(parts)) if self.by_word and self.lowers and self.ends_word.any() else None
+        if self.letters and self._encode(["größe", "a"]) != [np.array(e.ids, self.dtype).tobytes() for e in self.letters.encode_batch_fast(["größe", "a"], add_special_tokens=False)]:
+            self.letters = None
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> None:
-        plain = {}  # words of ASCII letters, perhaps with a comma or full stop, and their letters alone
-        if self.lowers and self.ends_word.any():
-            plain = {w: base.lower() for w in new if w.isascii() and (base := w[:-1] if w[-1:] in (",", ".") else w).isalpha()}
-        letters = list({*plain.values(), *(w for w in new if w.isalpha() and w not in plain)} - self.words.keys())
+        letters = [w for w in new if w.isalpha()] if self.letters else []
         for i in range(0, len(letters), 1000):
             part = letters[i:i + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, self.dtype)
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize
-            if len(ends) == len(part):  # else a word has several parts, and the ends don't tell which
-                data, starts = ids.tobytes(), [0, *ends[:-1].tolist()]
-                self.words.update(zip(part, (data[s:e] for s, e in zip(starts, ends.tolist()))))
-            else:
-                self.words.update(zip(part, self._encode(part)))
-        marks = dict(zip(",.", self._encode([",", "."])))
-        for word, base in plain.items():
-            self.words[word] = self.words[base] + marks.get(word[-1], b"")
+            ids = np.array(self.letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, self.dtype)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize).tolist()
+            data = ids.tobytes()
+            self.words.update(zip(part, (data[s:e] for s, e in zip([0, *ends], ends)), strict=True))
         others = [w for w in new if w not in self.words]
         self.words.update(zip(others, self._encode(others)))
 
+    def _split(self, text: str) -> list[str]:
+        """Parts that the tokenizer treats on their own: words in lower case, commas and full stops after them."""
+        if self.letters:
+            text = _MARK.sub(r" \g<0>", text.lower())
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
         start = 0
@@ -110,11 +119,13 @@ class Encoder:
             if not self.by_word:
                 yield from self._encode(chunk)
                 continue
-            split = [text.replace("\n", " ").split(" ") for text in chunk]
+            plain = [t.isascii() or ("Σ" not in t and is_normalized("NFC", t)) for t in chunk]
+            split = [self._split(t) if ok else [] for t, ok in zip(chunk, plain)]
             if len(self.words) > REMEMBERED:
                 self.words.clear()
             self._learn(set().union(*split) - self.words.keys())
-            yield from (b"".join(map(self.words.__getitem__, words)) for words in split)
+            for text, ok, words in zip(chunk, plain, split):
+                yield b"".join(map(self.words.__getitem__, words)) if ok else self._encode([text])[0]
 
 
 _encoders: dict[int, Encoder] = {}
