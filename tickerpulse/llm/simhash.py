@@ -68,7 +68,7 @@ def bit_statistics(prints: DataFrame) -> tuple[int, np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.array(range(BITS * BITS + 1)), pa.array([*total.ravel(), float(n)])], ["i", "n"])
 
     sums = dict(prints.select("fingerprint").mapInArrow(together, "i long, n double").groupBy("i").agg(F.sum("n")).collect())
-    return int(sums[BITS * BITS]), np.array([sums[i] for i in range(BITS * BITS)]).reshape(BITS, BITS)
+    return int(sums.get(BITS * BITS, 0)), np.array([sums.get(i, 0) for i in range(BITS * BITS)]).reshape(BITS, BITS)
 
 
 def group_bits(n: int, together: np.ndarray, parts: int) -> list[list[int]]:

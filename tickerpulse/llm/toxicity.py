@@ -26,7 +26,7 @@ PIECE = 32
 REMEMBERED = 200_000
 CHUNK = 1 << 20
 
-_LETTERS = str.maketrans("013457@$", "oleastas")  # digits and signs that stand for letters
+_LETTERS = str.maketrans("013457@$", "oieastas")  # digits and signs that stand for letters
 _INNER = re.compile(r"[^\w]+|_+")
 _SPELLED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 
