@@ -77,3 +77,7 @@ def test_spread_only_when_too_few_splits(spark):
     many = spark.range(100).repartition(6)
     assert spread(many, 4).rdd.getNumPartitions() == 6
     assert spread(one, None).rdd.getNumPartitions() == 1
+
+
+def test_prices_that_are_not_numbers_are_missing(spark):
+    assert one_col(spark, ["NaN", "Infinity", "-Infinity", "1e3"], parse_double) == [None, None, None, 1000.0]

@@ -63,11 +63,13 @@ def test_ingest_rerun_and_quarantine(spark, data_root, workdir):
     assert companies.count() == companies.select("row_no").distinct().count()
 
 
-def test_timelines_reload_in_new_session(spark, sf001):
-    saved = news.mention_timelines(spark, sf001).collect()
+def test_timelines_reload_in_new_session(spark, sf001, workdir):
+    name = f"timelines-{os.path.basename(workdir)}"
+    saved = news.mention_timelines(spark, sf001, TableStore(spark, name)).collect()
     other = spark.newSession()
-    assert other is not spark
-    assert sorted(saved) == sorted(news.mention_timelines(other, sf001).collect())
+    # The folder of headlines doesn't exist, so nothing can be matched again.
+    assert sorted(saved) == sorted(news.mention_timelines(other, "/nowhere", TableStore(other, name)).collect())
+    assert news.timeline_rows(other, "/nowhere", TableStore(other, name)).count() == sum(len(r["dates"]) for r in saved)
 
 
 def test_monthly_upsert_is_idempotent(spark, sf001, workdir):
@@ -158,7 +160,7 @@ def test_plans_stay_distributed(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan
     scan = study.in_range()._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(headline_text)]" in scan or "IsNotNull(headline_text)" in scan
+    assert "GreaterThan(publish_date,20080101)" in scan and "LessThan(publish_date,20090101)" in scan
     assert tagged.count() > 0
 
 
@@ -169,7 +171,7 @@ def test_reviews_tokens_law(spark, sf001):
     assert reviews.review_tokens(spark, sf001).count() == totals["t_all"]
 
 
-def test_fold_is_the_only_python_step(spark, sf001):
+def test_fold_and_match_run_once_each(spark, sf001):
     for df in (news.mention_counts(spark, sf001), news.first_entity_tags(spark, sf001),
                reviews.review_word_counts(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
@@ -178,8 +180,8 @@ def test_fold_is_the_only_python_step(spark, sf001):
     from tickerpulse.operators.matching import tag_first_entity
     plan = tag_first_entity(study.in_range(), study.dictionary())._jdf.queryExecution() \
         .executedPlan().toString()
-    assert plan.count("ArrowEvalPython") == 1
-    assert plan.count("Scan parquet") == 2
+    assert plan.count("ArrowEvalPython") == 2
+    assert plan.count("Scan parquet") == 1
 
 
 def test_headline_sentiment_brute_force(spark, sf001):

@@ -13,19 +13,30 @@ def rows_of(df, cols):
     return Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
 
-def test_match_strategies_agree(spark, sf001):
-    study = NewsStudy(spark, sf001)
-    rows, dictionary = study.in_range(), study.dictionary()
-    cols = ["publish_date", "headline_text", "entity", "ordinal"]
-    broadcast = matching.tag_first_entity(rows, dictionary, strategy="broadcast")
-    grams = matching.tag_first_entity(rows, dictionary, strategy="grams")
-    assert rows_of(broadcast, cols) == rows_of(grams, cols)
-    all_b = matching.tag_all_entities(rows, dictionary, strategy="broadcast")
-    all_g = matching.tag_all_entities(rows, dictionary, strategy="grams")
-    assert rows_of(all_b, cols + ["rank"]) == rows_of(all_g, cols + ["rank"])
-    flag_b = matching.flag_mentions(rows, dictionary, strategy="broadcast")
-    flag_g = matching.flag_mentions(rows, dictionary, strategy="grams")
-    assert rows_of(flag_b, ["headline_text", "mentioned"]) == rows_of(flag_g, ["headline_text", "mentioned"])
+def test_matching_equals_a_substring_search(spark):
+    """Over 400 keys, many inside each other; made up for the test."""
+    keys = [(i, f"{'ab' * (i % 4)}x{i // 4}", f"S{i}") for i in range(420)]
+    texts = ["", None, "nothing here", *(f"say {keys[i][1]} and {keys[(7 * i) % 420][1]}s" for i in range(0, 420, 3))]
+    dictionary = spark.createDataFrame(keys, "ordinal long, entity string, symbol string")
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, norm_text string").repartition(3)
+    found = {i: [k for k in keys if t and k[1] in t] for i, t in enumerate(texts)}
+    everything = matching.tag_all_entities(rows, dictionary)
+    assert rows_of(everything, ["id", "entity", "symbol", "rank"]) == Counter(
+        (i, k[1], k[2], n + 1) for i, own in found.items() for n, k in enumerate(own))
+    assert rows_of(matching.tag_first_entity(rows, dictionary), ["id", "ordinal"]) == Counter(
+        (i, own[0][0]) for i, own in found.items() if own)
+    assert rows_of(matching.flag_mentions(rows, dictionary), ["id", "mentioned"]) == Counter(
+        (i, int(bool(own))) for i, own in found.items())
+    pairs = Counter(tuple(sorted((a[1], b[1]))) for own in found.values() for n, a in enumerate(own) for b in own[:n])
+    assert rows_of(matching.count_pairs(rows, dictionary), ["entity_a", "entity_b", "n"]) == Counter(
+        (*pair, n) for pair, n in pairs.items())
+
+
+def test_changes_are_net_of_the_market(spark):
+    index = spark.createDataFrame([("2008-01-02", "100.0"), ("2008-01-03", "null"), ("2008-01-04", " 110.0"), ("2008-01-07", "NaN"),
+                                   ("2008-02-30", "50.0"), ("2008-01-08", "99.0")], "trade_date string, close string")
+    got = [(str(r.trade_date), r.market_pct) for r in market.index_changes(index).orderBy("trade_date").collect()]
+    assert got == [("2008-01-02", None), ("2008-01-04", 10.0), ("2008-01-08", -10.0)]
 
 
 def test_rank_one_rows_are_first_tags(spark, sf001):

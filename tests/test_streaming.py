@@ -83,3 +83,19 @@ def test_late_rows_update_their_day(spark, sf001, workdir):
     tags = news.first_entity_tags(spark, sf001).groupBy("entity", "publish_date").count()
     assert counts(table.current(spark), ["entity", "publish_date"], "n") == \
         counts(tags, ["entity", "publish_date"], "count")
+
+
+def test_streams_read_folders_and_go_on_from_saved_progress(spark, sf0001, workdir):
+    from tickerpulse.plans import streams
+    folder = os.path.join(workdir, "tables")
+    for name in ("companies", "match_stoplist", "prices"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    headlines = spark.read.parquet(f"{sf0001}/headlines.parquet")
+    store = TableStore(spark, namespace=f"go-on-{os.path.basename(workdir)}")
+    for part in headlines.randomSplit([0.5, 0.5], seed=1):
+        part.repartition(2).write.mode("append").parquet(f"{folder}/headlines.parquet")
+        mentions = counts(streams.mention_counts_stream(spark, folder, store), ["entity"], "n")
+        reactions = streams.reaction_stream(spark, folder, store)
+        assert mentions == counts(news.mention_counts(spark, folder), ["entity"], "n")
+        assert sorted(map(str, reactions.collect())) == sorted(map(str, prices.mention_reactions(spark, folder).collect()))
+    assert sum(mentions.values()) > 0

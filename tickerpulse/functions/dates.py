@@ -26,3 +26,9 @@ def in_open_range(col: Column | str, after: str, before: str) -> Column:
     """Dates strictly after ``after`` and strictly before ``before``."""
     c = _col(col)
     return (c > F.lit(after).cast("date")) & (c < F.lit(before).cast("date"))
+
+
+def in_compact_range(col: Column | str, after: str, before: str) -> Column:
+    """``in_open_range`` for ``yyyyMMdd`` text, compared as text; only valid dates are told apart."""
+    c = _col(col)
+    return (c > after.replace("-", "")) & (c < before.replace("-", ""))

@@ -17,8 +17,9 @@ def is_missing_text(col: Column | str) -> Column:
 
 
 def parse_double(col: Column | str) -> Column:
-    """Trimmed text as double; NULL, empty, 'null' or unparsable give NULL."""
-    return F.trim(_col(col)).try_cast("double")
+    """Trimmed text as double; NULL, empty, 'null', unparsable, 'NaN' and infinite values give NULL."""
+    value = F.trim(_col(col)).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)  # NaN ranks above infinity
 
 
 def parse_long(col: Column | str) -> Column:

@@ -4,31 +4,27 @@ A key matches when it occurs anywhere in the folded, lower-cased text as a plain
 substring (no word boundaries). When several keys occur, the one with the lowest
 register ordinal wins, whatever its position or length.
 
-Two physical strategies give identical rows:
-
-* ``broadcast``: the dictionary, sorted by ordinal, travels to every task as one
-  array (an uncorrelated scalar subquery, evaluated once) and each row keeps the
-  keys it contains. Headlines are neither shuffled nor given an id. This is the
-  default while the dictionary has at most ``max_broadcast_entities`` keys, a
-  bound checked with a count before the plan is built.
-* ``grams``: for larger dictionaries, every text position emits its 1..k
-  character prefixes, which equi-join to the keys' first k characters; a join
-  candidate is confirmed by comparing the text at that position with the whole
-  key. Only candidate pairs are shuffled, by key prefix, and the work grows with
-  text length rather than with dictionary size.
+The dictionary becomes one Aho-Corasick automaton per task, which reads each text
+once. The time per headline hardly depends on the number of keys, headlines are
+neither shuffled nor exploded, and streams use the same plan as batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.dates import in_open_range, parse_compact_date
+from tickerpulse.functions.dates import in_compact_range, in_open_range, parse_compact_date
 from tickerpulse.functions.text import normalize_headline
 
-# Above this many keys the prefix join beats testing every key against every row.
-MAX_BROADCAST_ENTITIES = 300
-GRAM_LENGTH = 3
+# Every task holds the dictionary; this is room for some two million company names.
+MAX_DICTIONARY_BYTES = 64 << 20
+MATCHES = "array<struct<ordinal:bigint,entity:string,symbol:string>>"
+_MATCHES = pa.list_(pa.struct([("ordinal", pa.int64()), ("entity", pa.string()), ("symbol", pa.string())]))
 
 
 def with_norm_text(rows: DataFrame, text_col: str = "headline_text",
@@ -46,21 +42,26 @@ def normalized_headlines(headlines: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` tasks when its scan yields fewer splits.
+    """Round-robin ``df`` over ``min_partitions`` tasks when its scan yields at most half as many splits.
 
     A feed stored as a few large unsplittable files would otherwise fold and match
     on a handful of cores; a feed of many files is left as it is, with no shuffle.
     """
     if not min_partitions or df.isStreaming:
         return df
-    return df.repartition(min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
+    return df.repartition(min_partitions) if 2 * df.rdd.getNumPartitions() <= min_partitions else df
 
 
 def in_range_headlines(headlines: DataFrame, after: str, before: str,
                        min_partitions: int | None = None) -> DataFrame:
     """Rows with a valid compact date strictly between the bounds and non-NULL text,
-    with their normalised text. The fold runs after the date filter."""
-    parsed = headlines.select(
+    with their normalised text. The fold runs after the date filter.
+
+    Compact dates sort as text, so the bounds are also put on the raw column, where
+    the Parquet reader can skip row groups by them.
+    """
+    compact = in_compact_range("publish_date", after, before)
+    parsed = headlines.where(compact).select(
         parse_compact_date("publish_date").alias("publish_date"),
         "headline_category", "headline_text")
     kept = parsed.where(in_open_range("publish_date", after, before)
@@ -68,119 +69,65 @@ def in_range_headlines(headlines: DataFrame, after: str, before: str,
     return with_norm_text(spread(kept, min_partitions))
 
 
-def _dictionary_array(dictionary: DataFrame) -> Column:
-    entries = F.struct("ordinal", "entity", "symbol")
-    return dictionary.agg(F.sort_array(F.collect_list(entries)).alias("d")).scalar()
-
-
-def choose_strategy(dictionary: DataFrame,
-                    max_broadcast_entities: int = MAX_BROADCAST_ENTITIES) -> str:
-    """'broadcast' while the dictionary has at most ``max_broadcast_entities`` keys, else 'grams'."""
-    return "broadcast" if dictionary.count() <= max_broadcast_entities else "grams"
-
+def key_finder(dictionary: DataFrame) -> Callable[[Column], Column]:
+    """A column function giving the keys that a text contains, lowest ordinal first.
 
-def _choose(dictionary: DataFrame, strategy: str, max_broadcast_entities: int) -> str:
-    return strategy if strategy != "auto" else choose_strategy(dictionary, max_broadcast_entities)
+    Raises ``ValueError`` for a dictionary over ``MAX_DICTIONARY_BYTES``.
+    """
+    keys = dictionary.select("ordinal", "entity", "symbol")
+    size = keys.agg(F.sum(F.octet_length("entity"))).first()[0] or 0
+    if size > MAX_DICTIONARY_BYTES:
+        raise ValueError(f"the match keys take {size} bytes; at most {MAX_DICTIONARY_BYTES} are allowed")
+    shared = dictionary.sparkSession.sparkContext.broadcast(
+        [{"ordinal": r.ordinal, "entity": r.entity, "symbol": r.symbol} for r in keys.orderBy("ordinal").collect()])
+    built: list[ahocorasick.Automaton] = []  # filled once in each task
+
+    def find(texts: pa.Array) -> pa.Array:
+        if not built:
+            automaton = ahocorasick.Automaton()
+            for place, key in enumerate(shared.value):
+                automaton.add_word(key["entity"], place)
+            automaton.make_automaton()
+            built.append(automaton)
+        automaton, entries = built[0], shared.value
+        if not entries:
+            return pa.array([[]] * len(texts), _MATCHES)
+        places = (sorted({place for _, place in automaton.iter(text)}) if text else () for text in texts.to_pylist())
+        return pa.array([[entries[i] for i in own] for own in places], _MATCHES)
+
+    return F.arrow_udf(find, MATCHES)
+
+
+def tag_first_entity(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text") -> DataFrame:
+    """Keep rows containing some key; add its lowest-ordinal ``entity``, ``symbol``, ``ordinal``."""
+    # Unmatched rows are dropped by exploding an array of at most one element rather than by a
+    # filter, which the optimizer would push below the text fold and so fold every text twice.
+    tagged = rows.select(*rows.columns, F.explode(F.slice(key_finder(dictionary)(F.col(text_col)), 1, 1)).alias("_first"))
+    return tagged.select(*rows.columns, "_first.entity", "_first.symbol", "_first.ordinal")
 
 
-def _with_dictionary(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    # Subqueries may not sit inside a lambda, so the array is projected first;
-    # the optimizer folds the projection into the expression that reads it.
-    return rows.withColumn("_dict", _dictionary_array(dictionary))
+def tag_all_entities(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text") -> DataFrame:
+    """One row per (row, contained key) with ``rank``: 1 for the lowest ordinal, then 2, ..."""
+    exploded = rows.select(*rows.columns, F.posexplode(key_finder(dictionary)(F.col(text_col))).alias("_pos", "_m"))
+    return exploded.select(*rows.columns, "_m.entity", "_m.symbol", "_m.ordinal",
+                           (F.col("_pos") + 1).cast("int").alias("rank"))
 
 
-def _matches_array(text: Column) -> Column:
-    return F.filter("_dict", lambda e: F.instr(text, e["entity"]) > 0)
+def flag_mentions(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text") -> DataFrame:
+    """Every row, with ``mentioned`` = 1 when some key occurs in its text, else 0."""
+    found = F.size(key_finder(dictionary)(F.col(text_col))) > 0
+    return rows.select(*rows.columns, found.cast("int").alias("mentioned"))
 
 
-def _gram_hits(rows: DataFrame, dictionary: DataFrame, text_col: str, how: str = "inner",
-               k: int = GRAM_LENGTH) -> DataFrame:
-    """Every (row, text position, key) where the key occurs, with the row's own columns.
+def count_pairs(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text") -> DataFrame:
+    """How many rows contain both keys of each pair: ``entity_a`` < ``entity_b``, ``n``.
 
-    Rows get an id and are exploded into their 1..k character prefixes in one
-    branch, so the id is read exactly once per row. The keys side joins by its
-    first k characters (broadcast by adaptive execution when it is small); a
-    candidate counts only when the text at that position equals the whole key.
-    With ``how='left'`` positions without a verified key are kept with NULL key
-    columns, so every input row survives.
+    Each row makes the pairs of its own keys; rows are never joined with each other.
     """
-    text = F.col(text_col)
-    payload = rows.columns
-    positions = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(
-        F.array(F.lit(0)))
-    with_id = rows.withColumn("_row", F.monotonically_increasing_id())
-    at = with_id.select("_row", *payload, F.explode(positions).alias("_pos"))
-    prefixes = F.array_distinct(F.array(*[F.substring(text, F.col("_pos"), n)
-                                          for n in range(1, k + 1)]))
-    grams = at.select("_row", *payload, "_pos", F.explode(prefixes).alias("_key"))
-    keys = dictionary.select("ordinal", "entity", "symbol",
-                             F.substring("entity", 1, k).alias("_key"),
-                             F.length("entity").alias("_len"))
-    verified = F.substring(text, F.col("_pos"), F.col("_len")) == F.col("entity")
-    joined = grams.join(keys, "_key", how)
-    if how == "inner":
-        return joined.where(verified)
-    return joined.withColumn("_hit", F.coalesce(verified, F.lit(False)))
-
-
-def _first_of(cols: list[str]) -> list[Column]:
-    # Every exploded row of one input row carries the same values.
-    return [F.first(c).alias(c) for c in cols]
-
-
-def tag_first_entity(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text",
-                     strategy: str = "auto",
-                     max_broadcast_entities: int = MAX_BROADCAST_ENTITIES) -> DataFrame:
-    """Keep rows containing some key; add its lowest-ordinal ``entity``, ``symbol``, ``ordinal``."""
-    how = _choose(dictionary, strategy, max_broadcast_entities)
-    if how == "broadcast":
-        first = F.get(_matches_array(F.col(text_col)), 0)
-        with_first = _with_dictionary(rows, dictionary).withColumn("_first", first)
-        # Unmatched rows are dropped by exploding a zero- or one-element array rather
-        # than by a filter, which the optimizer would push below the text fold and so
-        # evaluate the fold a second time.
-        tagged = with_first.select(*rows.columns, F.explode(
-            F.filter(F.array("_first"), lambda m: m.isNotNull())).alias("_first"))
-    else:
-        hits = _gram_hits(rows, dictionary, text_col)
-        tagged = hits.groupBy("_row").agg(
-            *_first_of(rows.columns), F.min(F.struct("ordinal", "entity", "symbol")).alias("_first"))
-    return tagged.select(*rows.columns, F.col("_first.entity").alias("entity"),
-                         F.col("_first.symbol").alias("symbol"),
-                         F.col("_first.ordinal").alias("ordinal"))
-
-
-def tag_all_entities(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text",
-                     strategy: str = "auto",
-                     max_broadcast_entities: int = MAX_BROADCAST_ENTITIES) -> DataFrame:
-    """One row per (row, contained key) with ``rank``: 1 for the lowest ordinal, then 2, ..."""
-    how = _choose(dictionary, strategy, max_broadcast_entities)
-    if how == "broadcast":
-        exploded = _with_dictionary(rows, dictionary).select(*rows.columns, F.posexplode(
-            _matches_array(F.col(text_col))).alias("_pos", "_m"))
-        return exploded.select(
-            *rows.columns, F.col("_m.entity").alias("entity"), F.col("_m.symbol").alias("symbol"),
-            F.col("_m.ordinal").alias("ordinal"), (F.col("_pos") + 1).cast("int").alias("rank"))
-    hits = _gram_hits(rows, dictionary, text_col)
-    pairs = hits.groupBy("_row", "ordinal", "entity", "symbol").agg(*_first_of(rows.columns))
-    ranked = pairs.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("_row").orderBy("ordinal")).cast("int"))
-    return ranked.select(*rows.columns, "entity", "symbol", "ordinal", "rank")
-
-
-def flag_mentions(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text",
-                  strategy: str = "auto",
-                  max_broadcast_entities: int = MAX_BROADCAST_ENTITIES) -> DataFrame:
-    """Every row, with ``mentioned`` = 1 when some key occurs in its text, else 0."""
-    how = _choose(dictionary, strategy, max_broadcast_entities)
-    if how == "broadcast":
-        found = F.exists("_dict", lambda e: F.instr(F.col(text_col), e["entity"]) > 0)
-        return _with_dictionary(rows, dictionary).select(
-            *rows.columns, F.when(found, 1).otherwise(0).cast("int").alias("mentioned"))
-    hits = _gram_hits(rows, dictionary, text_col, how="left")
-    flagged = hits.groupBy("_row").agg(*_first_of(rows.columns), F.max("_hit").alias("_any"))
-    return flagged.select(*rows.columns, F.when(F.col("_any"), 1).otherwise(0).cast("int")
-                          .alias("mentioned"))
+    own = rows.select(F.array_sort(F.transform(key_finder(dictionary)(F.col(text_col)), lambda m: m["entity"])).alias("own"))
+    pairs = F.flatten(F.transform("own", lambda a, i: F.transform(
+        F.slice("own", i + 2, F.size("own")), lambda b: F.struct(a.alias("entity_a"), b.alias("entity_b")))))
+    return own.select(F.explode(pairs).alias("p")).groupBy("p.entity_a", "p.entity_b").agg(F.count("*").alias("n"))
 
 
 def singleton_matched_texts(flagged_or_tagged: DataFrame, text_col: str = "norm_text") -> DataFrame:

@@ -64,11 +64,3 @@ def search_contains(df: DataFrame, col: str, needle: str) -> DataFrame:
 def search_equals(df: DataFrame, col: str, value: str) -> DataFrame:
     """Rows whose lower-cased ``col`` equals ``value`` lower-cased."""
     return df.where(F.lower(F.col(col)) == value.lower())
-
-
-def non_null_counts(df: DataFrame) -> DataFrame:
-    """Non-NULL count of every column, one row per column."""
-    wide = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns])
-    return wide.unpivot([], df.columns, "column", "n") if df.columns else wide
-
-

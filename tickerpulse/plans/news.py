@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import entities, events, matching
-from tickerpulse.functions.dates import in_open_range, parse_compact_date
-from tickerpulse.plans.study import EVENT_PIVOT, MIN_MENTIONS, NewsStudy
+from tickerpulse.functions.dates import in_compact_range, in_open_range, parse_compact_date
+from tickerpulse.plans.study import EVENT_AFTER, EVENT_BEFORE, EVENT_PIVOT, MIN_MENTIONS, NewsStudy
 from tickerpulse.sources.store import TableStore
 
 TAG_COLUMNS = ["publish_date", "headline_category", "headline_text", "entity", "symbol"]
@@ -44,10 +44,17 @@ def headlines_in_range_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dated strictly inside the study year, NULL and empty texts included."""
     study = NewsStudy(spark, data_dir)
     d = parse_compact_date("publish_date")
-    return study.raw.headlines().where(in_open_range(d, study.after, study.before)).agg(
+    compact = in_compact_range("publish_date", study.after, study.before)
+    return study.raw.headlines().where(compact & in_open_range(d, study.after, study.before)).agg(
         F.count("*").alias("n"))
 
 
+def co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many headlines of the study year name each pair of companies together."""
+    study = NewsStudy(spark, data_dir)
+    return matching.count_pairs(study.in_range(), study.dictionary())
+
+
 def first_entity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each in-range headline with the one company it names, by register priority."""
     return NewsStudy(spark, data_dir).tags().select(*TAG_COLUMNS)
@@ -56,16 +63,14 @@ def first_entity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_entity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each in-range headline with every key it contains, ranked by register order."""
     study = NewsStudy(spark, data_dir)
-    tagged = matching.tag_all_entities(study.in_range(), study.dictionary(),
-                                       strategy=study.strategy())
+    tagged = matching.tag_all_entities(study.in_range(), study.dictionary())
     return tagged.select("publish_date", "headline_text", "entity", "rank")
 
 
 def headline_mention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each in-range headline flagged 1 when it names any company, else 0."""
     study = NewsStudy(spark, data_dir)
-    flagged = matching.flag_mentions(study.in_range(), study.dictionary(),
-                                     strategy=study.strategy())
+    flagged = matching.flag_mentions(study.in_range(), study.dictionary())
     return flagged.select("publish_date", "headline_text", "mentioned")
 
 
@@ -114,16 +119,21 @@ def timelines_from(rows: DataFrame, value: str | None = None, out: str = "dates"
         "_days", lambda d: F.array_repeat(d["_v"], d["_k"].cast("int")))).alias(out))
 
 
-def mention_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every mention date per company, saved as a table and read back by a new session."""
-    study = NewsStudy(spark, data_dir)
-    study.store.save(timelines_from(study.tags()), "mention_timelines")
-    return spark.newSession().read.parquet(study.store.path("mention_timelines"))
+def mention_timelines(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every mention date per company, saved as a table.
 
+    With a ``store`` of a fixed namespace, a later session finds the table there and reads it
+    instead of matching headlines again.
+    """
+    store = store or TableStore(spark)
+    if store.exists("mention_timelines/_SUCCESS"):
+        return store.load("mention_timelines")
+    return store.save(timelines_from(NewsStudy(spark, data_dir, store).tags()), "mention_timelines")
 
-def timeline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def timeline_rows(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Saved timelines unnested into one row per mention date with its position."""
-    timelines = mention_timelines(spark, data_dir)
+    timelines = mention_timelines(spark, data_dir, store)
     return timelines.select("entity", F.posexplode("dates").alias("pos", "publish_date")).select(
         "entity", (F.col("pos") + 1).cast("int").alias("pos"), "publish_date")
 
@@ -170,19 +180,19 @@ def category_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mentions for the fortnight around the event, zero-filled, labelled by period."""
-    tags = NewsStudy(spark, data_dir).tags()
+    tags = NewsStudy(spark, data_dir, after=EVENT_AFTER, before=EVENT_BEFORE).tags()
     return events.daily_window_counts(spark, tags, EVENT_PIVOT)
 
 
 def before_after_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions in the eight days up to the event and the seven days after it."""
-    tags = NewsStudy(spark, data_dir).tags()
+    tags = NewsStudy(spark, data_dir, after=EVENT_AFTER, before=EVENT_BEFORE).tags()
     return events.before_after_counts(tags, EVENT_PIVOT)
 
 
 def event_window_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company, mentions before and after the event and the change."""
-    tags = NewsStudy(spark, data_dir).tags()
+    tags = NewsStudy(spark, data_dir, after=EVENT_AFTER, before=EVENT_BEFORE).tags()
     counts = events.before_after_counts(tags, EVENT_PIVOT, by=["entity"])
     return counts.withColumn("change", F.col("n_after") - F.col("n_before"))
 

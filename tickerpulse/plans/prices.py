@@ -26,6 +26,16 @@ def mention_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return NewsStudy(spark, data_dir).reactions().select(*REACTION_COLUMNS)
 
 
+def abnormal_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mention's price change less the market's change that day, so that moves of the whole
+    market aren't credited to the headline."""
+    study = NewsStudy(spark, data_dir)
+    market_days = market.index_changes(study.raw.table("market_index")).withColumnRenamed("trade_date", "publish_date")
+    return study.reactions().join(market_days, "publish_date", "left").select(
+        "entity", "symbol", "publish_date", "pct_change", "market_pct",
+        (F.col("pct_change") - F.col("market_pct")).alias("abnormal_pct"))
+
+
 def impact_table(study: NewsStudy, min_mentions: int = MIN_MENTIONS) -> DataFrame:
     rates = market.hit_rates(study.reactions(), min_mentions=min_mentions)
     return rates.select("entity", "n", "n_priced", "hits", "hit_pct")

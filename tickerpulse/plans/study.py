@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse.operators.entities import build_dictionary, explain_company_names
 from tickerpulse.operators.market import daily_quotes, price_reactions
-from tickerpulse.operators.matching import choose_strategy, in_range_headlines, tag_first_entity
+from tickerpulse.operators.matching import in_range_headlines, tag_first_entity
 from tickerpulse.sources.raw import RawTables
 from tickerpulse.sources.store import TableStore
 
 STUDY_AFTER = "2008-01-01"
 STUDY_BEFORE = "2009-01-01"
 EVENT_PIVOT = "2008-11-26"
+# Bounds, themselves excluded, of all days that the event jobs look at.
+EVENT_AFTER, EVENT_BEFORE = "2008-11-18", "2008-12-04"
 RISE_THRESHOLD = 5.0
 MIN_MENTIONS = 15
 
@@ -29,14 +31,13 @@ class NewsStudy:
 
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None,
                  after: str = STUDY_AFTER, before: str = STUDY_BEFORE,
-                 threshold: float = RISE_THRESHOLD, match_strategy: str = "auto",
+                 threshold: float = RISE_THRESHOLD,
                  raw: RawTables | None = None):
         self.spark = spark
         self.raw = raw or RawTables(spark, data_dir)
         self.store = store or TableStore(spark)
         self.after, self.before = after, before
         self.threshold = threshold
-        self.match_strategy = match_strategy
         self._stages: dict[str, DataFrame] = {}
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -53,12 +54,6 @@ class NewsStudy:
         return self._stage("entity_dictionary", lambda: build_dictionary(
             self.raw.companies(), self.raw.stoplist()))
 
-    def strategy(self) -> str:
-        """The matching strategy, resolved once per study from the dictionary's size."""
-        if self.match_strategy == "auto":
-            self.match_strategy = choose_strategy(self.dictionary())
-        return self.match_strategy
-
     def in_range(self) -> DataFrame:
         """In-range headline rows with norm_text (not stored: one scan feeds each use)."""
         return in_range_headlines(self.raw.headlines(), self.after, self.before,
@@ -68,7 +63,7 @@ class NewsStudy:
         """First-entity tags: publish_date, headline_category, headline_text, norm_text,
         entity, symbol, ordinal."""
         return self._stage("first_entity_tags", lambda: tag_first_entity(
-            self.in_range(), self.dictionary(), strategy=self.strategy()))
+            self.in_range(), self.dictionary()))
 
     def quotes(self) -> DataFrame:
         """One typed quote per (symbol, trade_date)."""

@@ -24,21 +24,26 @@ from tickerpulse.sources.store import TableStore
 from tickerpulse.streaming.sinks import SnapshotUpsertTable
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of Parquet files in ``folder`` (optionally only those matching a glob)."""
+    """A file stream of the Parquet files in ``folder``."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A file stream of table ``name`` in ``data_dir``, be it a single file or a folder of files.
+
+    A stream can't start from the plain path of a file, but from a pattern that only this path fits.
+    """
+    return read_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema)
+
+
 def streamed_tags(headlines: DataFrame, dictionary: DataFrame, after: str, before: str) -> DataFrame:
     """Tagging applied to a stream; the dictionary is a static table."""
-    return tag_first_entity(in_range_headlines(headlines, after, before), dictionary,
-                            strategy="broadcast")
+    return tag_first_entity(in_range_headlines(headlines, after, before), dictionary)
 
 
 def _start_upsert(agg: DataFrame, table: SnapshotUpsertTable, checkpoint: str,
@@ -52,6 +57,8 @@ def _start_upsert(agg: DataFrame, table: SnapshotUpsertTable, checkpoint: str,
 
 MENTION_COUNT_SCHEMA = T.StructType([T.StructField("entity", T.StringType()),
                                      T.StructField("n", T.LongType())])
+REACTION_SCHEMA = ("entity string, symbol string, publish_date date, close double, base_close double, "
+                   "pct_change double, flag int, status string")
 DAILY_COUNT_SCHEMA = T.StructType([T.StructField("entity", T.StringType()),
                                    T.StructField("publish_date", T.DateType()),
                                    T.StructField("n", T.LongType())])
@@ -129,5 +136,5 @@ def start_reactions(headlines: DataFrame, dictionary: DataFrame, lookup: DataFra
     return writer.start(), path
 
 
-__all__ = ["read_stream", "start_mention_counts", "start_daily_mentions", "start_word_counts",
+__all__ = ["read_stream", "read_table_stream", "start_mention_counts", "start_daily_mentions", "start_word_counts",
            "start_reactions", "day_price_lookup", "HEADLINE_SCHEMA", "REVIEW_SCHEMA"]
