@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.texts import ASCII_SPACE, id_and_text, lower_ascii
+from tickerpulse.sources.store import TableStore
 
 
 def line_key(line: Column) -> Column:
@@ -37,6 +38,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = (keyed.select("h1", "h2", "doc_id").distinct()
               .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
               .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    # As a table of its own, the join can split the partition of a line that very many documents have.
+    shared = TableStore(docs.sparkSession).save(shared, "shared_lines")
     dropped = (keyed.join(shared, ["h1", "h2"]).where(F.col("doc_id") != F.col("first_doc"))
                .groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("dropped")))
     all_lines = F.split("text", "\n", -1)
