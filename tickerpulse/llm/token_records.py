@@ -32,8 +32,8 @@ from tickerpulse.sources.store import TableStore
 
 #: A comma or full stop after a letter or digit, with nothing behind it that would belong to it.
 _MARK = re.compile(r"[,.](?<=[^\W_][,.])(?=\s|\Z)")
-#: Words whose ids an encoder remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Words whose ids an encoder remembers before it starts a new list; the list before is kept to look up.
+REMEMBERED = 300_000
 #: Characters that are encoded together.
 CHUNK = 1 << 20
 
@@ -78,6 +78,7 @@ class Encoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         # For lower-case words of letters alone: they need no normalising and no search for their ends.
         parts = json.loads(definition)
         byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
@@ -122,8 +123,11 @@ class Encoder:
             plain = [t.isascii() or ("Σ" not in t and is_normalized("NFC", t)) for t in chunk]
             split = [self._split(t) if ok else [] for t, ok in zip(chunk, plain)]
             if len(self.words) > REMEMBERED:
-                self.words.clear()
-            self._learn(set().union(*split) - self.words.keys())
+                self.earlier, self.words = self.words, {}
+            new = set().union(*split) - self.words.keys()
+            known = new & self.earlier.keys()
+            self.words.update((word, self.earlier[word]) for word in known)
+            self._learn(new - known)
             for text, ok, words in zip(chunk, plain, split):
                 yield b"".join(map(self.words.__getitem__, words)) if ok else self._encode([text])[0]
 
