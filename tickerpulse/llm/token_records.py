@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import filterfalse
 from unicodedata import is_normalized
 
 import numpy as np
@@ -30,8 +31,8 @@ from tokenizers import Tokenizer
 from tickerpulse.llm.texts import id_and_text
 from tickerpulse.sources.store import TableStore
 
-#: A comma or full stop after a letter or digit, with nothing behind it that would belong to it.
-_MARK = re.compile(r"[,.](?<=[^\W_][,.])(?=\s|\Z)")
+#: ASCII punctuation between a letter or digit and white space. An apostrophe may belong to the word.
+_MARKS = re.compile(r"[!-&(-/:-@[-`{-~](?<=[^\W_].)[!-&(-/:-@[-`{-~]*(?=\s|\Z)")
 #: Words whose ids an encoder remembers before it starts a new list; the list before is kept to look up.
 REMEMBERED = 300_000
 #: Characters that are encoded together.
@@ -103,9 +104,9 @@ class Encoder:
         self.words.update(zip(others, self._encode(others)))
 
     def _split(self, text: str) -> list[str]:
-        """Parts that the tokenizer treats on their own: words in lower case, commas and full stops after them."""
+        """Parts that the tokenizer treats on their own: words in lower case, punctuation after them."""
         if self.letters:
-            text = _MARK.sub(r" \g<0>", text.lower())
+            text = _MARKS.sub(r" \g<0>", text.lower())
         return text.replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -124,7 +125,7 @@ class Encoder:
             split = [self._split(t) if ok else [] for t, ok in zip(chunk, plain)]
             if len(self.words) > REMEMBERED:
                 self.earlier, self.words = self.words, {}
-            new = set().union(*split) - self.words.keys()
+            new = set(filterfalse(self.words.__contains__, set().union(*split)))
             known = new & self.earlier.keys()
             self.words.update((word, self.earlier[word]) for word in known)
             self._learn(new - known)
