@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -133,7 +134,7 @@ class SentenceReader:
 
     def learn(self, new: set[str]) -> None:
         bases = {w: plain(w) for w in new}
-        unknown = [*({*bases.values()} - self.rows.keys())]
+        unknown = [*filterfalse(self.rows.__contains__, {*bases.values()})]
         first = len(self.rows)
         while first + len(unknown) > len(self.values):
             self.values = np.concatenate([self.values, np.zeros_like(self.values)])
@@ -152,7 +153,7 @@ class SentenceReader:
             split, start = [self.words(t) for t in texts[start:end]], end
             if len(self.places) > REMEMBERED:
                 self.forget()
-            self.learn(set().union(*split) - self.places.keys())
+            self.learn(set(filterfalse(self.places.__contains__, set().union(*split))))
             for words in split:
                 if not words:
                     yield np.zeros((1, len(self.landmarks)), np.float32)
