@@ -35,19 +35,22 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .where((F.char_length("key") >= min_chars) & F.col("doc_id").isNotNull())
              .select("doc_id", "text_hash", "pos", F.xxhash64("key").alias("h1"),
                      F.xxhash64(F.lit(1), "key").alias("h2")))
+    store = TableStore(docs.sparkSession)
+    keyed = store.save(keyed, "line_hashes")  # read twice below
     shared = (keyed.select("h1", "h2", "doc_id").distinct()
               .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
               .where(F.col("n_docs") >= min_docs).drop("n_docs"))
     # As a table of its own, the join can split the partition of a line that very many documents have.
-    shared = TableStore(docs.sparkSession).save(shared, "shared_lines")
+    shared = store.save(shared, "shared_lines")
     dropped = (keyed.join(shared, ["h1", "h2"]).where(F.col("doc_id") != F.col("first_doc"))
                .groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("dropped")))
-    all_lines = F.split("text", "\n", -1)
-    n_lines = F.size(all_lines)
-    left = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.col("dropped"))
-    return (texts.join(dropped.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
-            .select("doc_id",
-                    F.when(F.col("dropped").isNull(), F.col("text"))
-                    .otherwise(F.array_join(F.transform(left, lambda i: F.get(all_lines, i)), "\n")).alias("text"),
-                    n_lines.cast("long").alias("n_lines"),
-                    F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped")))
+    # Split once per text: an expression inside the transform would split again for each line.
+    joined = (texts.join(dropped.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
+              .withColumn("lines", F.split("text", "\n", -1)))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
+    return joined.select(
+        "doc_id",
+        F.when(F.col("dropped").isNull(), F.col("text"))
+        .otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")).alias("text"),
+        F.size("lines").cast("long").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
