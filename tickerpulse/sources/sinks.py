@@ -53,6 +53,8 @@ def write_tsv(df: DataFrame, path: str) -> None:
 
 
 def write_word_scores(scores: DataFrame, path: str) -> None:
-    """One folder per polarity under ``path``, each holding its words by score descending."""
-    (scores.repartition("polarity").sortWithinPartitions("polarity", F.desc("score"), "word")
+    """One folder per polarity under ``path``, each holding its words by score descending.
+
+    Part files are ranges of scores, in order of their names, so many tasks share the words."""
+    (scores.repartitionByRange("polarity", F.desc("score"), "word").sortWithinPartitions("polarity", F.desc("score"), "word")
      .write.mode("overwrite").partitionBy("polarity").csv(path, header=True))
