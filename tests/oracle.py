@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("headlines", "companies", "prices", "reviews", "plays", "alias_files", "match_stoplist")
+RAW_TABLES = ("headlines", "companies", "prices", "reviews", "plays", "alias_files", "match_stoplist",
+              "company_sectors", "market_index")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -32,7 +32,9 @@ def test_matches_reference(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["mention_reactions", "price_ingest", "first_entity_tags",
                                   "clean_company_names", "company_ingest", "review_ingest",
-                                  "headline_ingest", "penalized_players", "passer_accuracy_attempts"])
+                                  "headline_ingest", "penalized_players", "passer_accuracy_attempts",
+                                  "sector_reaction", "price_gaps", "headline_backtest",
+                                  "mention_return_path", "headline_move_words"])
 def test_matches_reference_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     df = JOBS[name](spark, odd)

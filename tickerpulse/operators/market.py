@@ -85,13 +85,18 @@ def daily_changes(quotes: DataFrame, value: str = "close") -> DataFrame:
         pct_change(value, "prev_close").alias("pct_change"))
 
 
+def index_closes(index: DataFrame) -> DataFrame:
+    """The days on which an index has a close, with it: ``trade_date``, ``close``."""
+    return index.select(parse_iso_date("trade_date").alias("trade_date"), parse_double("close").alias("close")).where(
+        F.col("trade_date").isNotNull() & F.col("close").isNotNull())
+
+
 def index_changes(index: DataFrame) -> DataFrame:
     """Each day's change of an index against its previous present close: ``trade_date``, ``market_pct``.
 
     An index has one close a day, so the single window over all of them stays small.
     """
-    closes = index.select(parse_iso_date("trade_date").alias("trade_date"), parse_double("close").alias("close")).where(
-        F.col("trade_date").isNotNull() & F.col("close").isNotNull())
+    closes = index_closes(index)
     previous = F.lag("close").over(Window.orderBy("trade_date"))
     return closes.select("trade_date", pct_change(F.col("close"), previous).alias("market_pct"))
 

@@ -9,7 +9,7 @@ shuffle to one row per (task, word), so very common words are not a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.text import WORD_PATTERN, tokenize
@@ -71,6 +71,23 @@ def word_scores(counts: DataFrame, more_than: int = 1000) -> DataFrame:
     return pos.unionByName(neg)
 
 
+def overused_words(counts: DataFrame, by: str, top: int = 10) -> DataFrame:
+    """The ``top`` words that each group uses most beyond its share of all their uses.
+
+    ``counts`` has ``by``, ``word`` and ``n``. The score is the log-likelihood ratio of the count
+    against the expected one, which allows for chance; ties go to the first word.
+    """
+    words = counts.groupBy("word").agg(F.sum("n").alias("_n_all"))
+    groups = counts.groupBy(by).agg(F.sum("n").alias("_t"))
+    total = counts.agg(F.sum("n").cast("double")).scalar()
+    expected = F.col("_t").cast("double") * F.col("_n_all") / total
+    n = F.col("n")
+    scored = (counts.join(words, "word").join(groups, by).withColumn("expected", expected).where(n > F.col("expected"))
+              .withColumn("score", 2 * (n * F.log(n / F.col("expected")) - (n - F.col("expected")))))
+    rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(by, "rank", "word", "n", "expected", "score")
+
+
 def lexicon_scores(reviews: DataFrame, scores: DataFrame, pattern: str = WORD_PATTERN,
                    key: str = "review_id") -> DataFrame:
     """Per review row with text: n_tokens, pos_score, neg_score and net.

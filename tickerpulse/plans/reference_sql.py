@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from tickerpulse.plans import ingest, news, plays, prices, profiles, reviews
+from tickerpulse.plans import ingest, news, plays, prices, profiles, reactions, reviews
 
 
 def _collect() -> dict[str, str]:
     out = {}
-    for module in (news, prices, plays, profiles, reviews, ingest):
+    for module in (news, prices, reactions, plays, profiles, reviews, ingest):
         for name, value in vars(module).items():
             if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
                 query = name[: -len("_SQL")].lower()

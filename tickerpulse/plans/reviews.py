@@ -65,6 +65,15 @@ def review_lexicon_scores(spark: SparkSession, data_dir: str,
     return polarity.lexicon_scores(_reviews(spark, data_dir), scores)
 
 
+def business_complaints(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Per business, the words its negative reviews overuse most against all negative reviews."""
+    reviews = _reviews(spark, data_dir).where(polarity.polarity_label() == "negative").dropDuplicates(["review_id"])
+    store = TableStore(spark)
+    counts = store.save(reviews.select("business_id", F.explode(polarity.tokenize("text")).alias("word"))
+                        .groupBy("business_id", "word").agg(F.count("*").alias("n")), "complaint_counts")
+    return polarity.overused_words(counts, "business_id", top)
+
+
 def review_polarity_classifier(spark: SparkSession, data_dir: str,
                                store: TableStore | None = None) -> DataFrame:
     """Polarity predicted from text for every distinct review; the model and its held-out
@@ -112,6 +121,15 @@ f AS (SELECT * FROM counts, t WHERE n_all > 1000)
 SELECT 'positive' AS polarity, word, ln(n_pos / t_pos) - ln(n_all / t_all) AS score FROM f WHERE n_pos > 0
 UNION ALL
 SELECT 'negative' AS polarity, word, ln(n_neg / t_neg) - ln(n_all / t_all) AS score FROM f WHERE n_neg > 0"""
+BUSINESS_COMPLAINTS_SQL = """
+WITH one AS (SELECT DISTINCT ON (review_id) business_id, text FROM reviews WHERE stars <= 2),
+c AS (SELECT business_id, word, count(*) AS n FROM (
+        SELECT business_id, unnest(regexp_extract_all(text, '[A-Za-z0-9_]+')) AS word FROM one) GROUP BY ALL),
+s AS (SELECT *, CAST(sum(n) OVER (PARTITION BY business_id) AS DOUBLE) * CAST(sum(n) OVER (PARTITION BY word) AS DOUBLE)
+        / CAST(sum(n) OVER () AS DOUBLE) AS expected FROM c),
+r AS (SELECT *, 2 * (n * ln(n / expected) - (n - expected)) AS score FROM s WHERE n > expected)
+SELECT business_id, CAST(row_number() OVER (PARTITION BY business_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, n, expected, score FROM r QUALIFY rank <= 10"""
 REVIEW_TOKENS_SQL = """WITH t AS (SELECT review_id, stars, regexp_extract_all(text, '[A-Za-z0-9_]+') AS w
   FROM reviews WHERE text IS NOT NULL)
 SELECT review_id, CAST(generate_subscripts(w, 1) AS INTEGER) AS pos, stars, unnest(w) AS word FROM t"""
