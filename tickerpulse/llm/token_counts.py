@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from math import log
 
 import ahocorasick
@@ -12,6 +13,8 @@ from sentencepiece import SentencePieceProcessor
 from tickerpulse.llm.texts import map_texts
 
 SPACE = "▁"
+#: What the best path is sought through at a time: a word with all spaces before it, spaces alone, or a line break.
+UNIT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: What an unknown character costs below the least score, as unigram tokenizers have it.
 UNKNOWN_PENALTY = 10.0
 #: Words whose count is remembered before starting afresh, and the longest ones remembered.
@@ -33,7 +36,7 @@ def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
 
 
 class Counter(dict):
-    """Token counts by word; a word starts with ``SPACE`` unless it begins a line."""
+    """Token counts by word; a word starts with its spaces, each as ``SPACE``, unless it begins a line."""
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
         super().__init__()
@@ -42,6 +45,7 @@ class Counter(dict):
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
+        self.within_units = all(UNIT.fullmatch(piece) for piece, _ in vocabulary)
 
     def count(self, word: str) -> int:
         """Pieces on the best path through ``word``; an unknown character counts its UTF-8 bytes.
@@ -80,11 +84,18 @@ class Counter(dict):
         return n
 
     def count_text(self, text: str) -> int:
-        """Tokens of ``text``: each space opens a word, and so does the start of the text."""
+        """Tokens of ``text``, which starts with a space, its own or an added one."""
         if not text:
             return 0
-        marked = (text if text[0] == " " else " " + text).replace(" ", f" {SPACE}").replace("\n", " \n ")
-        return sum(map(self.__getitem__, filter(None, marked.split(" "))))
+        marked = text.replace(" ", SPACE)
+        if marked[0] != SPACE:
+            marked = SPACE + marked
+        if not self.within_units:
+            return self.count(marked)
+        if SPACE * 2 in marked:
+            return sum(map(self.__getitem__, UNIT.findall(marked)))
+        # Between single spaces, splitting gives the same units in less time.
+        return sum(map(self.__getitem__, filter(None, marked.replace(SPACE, f" {SPACE}").replace("\n", " \n ").split(" "))))
 
 
 _counters: dict[int, Counter] = {}
@@ -103,9 +114,9 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: s
                  text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_chars`` and ``n_tokens`` of each document under a unigram vocabulary.
 
-    The count is that of the best split into pieces, found word by word: pieces hold no space
-    but at their start and no line break, so a text's best split consists of its words' best splits.
-    Bytes stand for unknown characters. Null and empty texts have no tokens. Every row gets a row.
+    The count is that of the best split of the whole text into pieces. If no piece holds a space
+    behind another character, or a line break beside one, that split consists of the best splits of
+    the words, each with all the spaces before it, and is found word by word. Bytes stand for unknown characters. Null and empty texts have no tokens. Every row gets a row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
