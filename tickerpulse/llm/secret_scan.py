@@ -56,13 +56,14 @@ def looks_random(value: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, owner_col: str = "source", id_col: str = "doc_id",
-                 text_col: str = "text", copied_owners: int = 3) -> DataFrame:
+                 text_col: str = "text", copied_owners: int = 3, copied_repos: int = 50) -> DataFrame:
     """The secrets of each document, judged by who else in the corpus has them.
 
     Each candidate value is hashed, and the distinct documents (the repositories) and owners
     that hold it are counted over the whole corpus. A value that ``copied_owners`` owners or
-    more hold is an example that people copy. One that a single owner holds and that looks
-    random is taken for a live credential. Passwords after a keyword, access keys and long
+    more hold is an example that people copy, and so is one in ``copied_repos`` documents or
+    more, whoever owns them: a site's page template repeats its keys on every page. Any other
+    that a single owner holds and that looks random is taken for a live credential. Passwords after a keyword, access keys and long
     hexadecimal keys are reported either way; other long opaque strings only if live.
 
     Returns one row per secret: ``doc_id``, ``rank``, ``kind``, ``start``, ``end`` (code points,
@@ -79,7 +80,7 @@ def scan_secrets(docs: DataFrame, owner_col: str = "source", id_col: str = "doc_
     spread = (found.groupBy("value_hash", "owner", "doc_id").agg(F.count("*").alias("n"))
               .groupBy("value_hash", "owner").agg(F.count("*").alias("n"))
               .groupBy("value_hash").agg(F.sum("n").alias("n_repos"), F.count("*").alias("n_owners")))
-    verdict = (F.when(F.col("n_owners") >= copied_owners, "copied")
+    verdict = (F.when((F.col("n_owners") >= copied_owners) | (F.col("n_repos") >= copied_repos), "copied")
                .when((F.col("n_owners") == 1) & F.col("random"), "live").otherwise("unclear"))
     certain = F.col("kind").isin(*CERTAIN)
     by_start = Window.partitionBy("doc_id").orderBy("start", "rank", "end")
