@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.texts import map_texts
+from tickerpulse.sources.store import TableStore
 
 #: Letters and digits as they are, A-Z lower-cased, other ASCII to spaces; bytes of other characters as they are.
 _NORMAL = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in (bytes(range(256)).lower()))
@@ -88,15 +89,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 10
 
     One automaton over the normalised items reads each text once. The items go to every task, so
     their size is measured first: beyond ``automaton_bytes`` they are dealt to several automata,
-    which read the texts one after another, and the findings are put together per document.
+    which read the texts one after another, so that no task holds more than one. Each row then gets
+    a number of its own, by which its findings are put together.
 
-    Null texts have no words. Rows that share an id each get a row, unless several automata were
-    needed; then their findings are one row.
+    Null texts have no words. Every row gets a row, also those that share an id or have none.
     """
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // automaton_bytes
     fields = "n_words long, hits array<struct<word:int,start:int,end:int>>, items array<string>"
+    if blocks > 1:  # saved, so that each automaton sees the same numbers
+        columns = [F.col(c) for c in dict.fromkeys([id_col, text_col, *carry])]
+        docs = TableStore(docs.sparkSession).save(
+            docs.select(*columns, F.monotonically_increasing_id().alias("_row")), "numbered_documents")
+        carry = [*carry, "_row"]
     kinds = pa.int64(), pa.list_(pa.struct([("word", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])), pa.list_(pa.string())
 
     def scan(block: int) -> DataFrame:
@@ -118,5 +124,5 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 10
     if blocks == 1:
         return out
     together = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return out.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), together("hits"), together("items"),
-                                     *[F.first(c).alias(c) for c in carry])
+    return out.groupBy("_row").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), together("hits"),
+                                   together("items"), *[F.first(c).alias(c) for c in carry[:-1]]).drop("_row")
