@@ -25,10 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents whose fingerprints of three-word shingles are linked by 3 bits or fewer, keep the first."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    return docs.join(firsts.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").select(*COLUMNS)
+    """Of documents whose fingerprints of three-word shingles are linked by 3 bits or fewer, keep the first.
+
+    The first has the smallest id. Each row has a number of its own, so exactly one stays of each
+    group, also where rows share an id; one without an id stays only if nobody in its group has one.
+    """
+    numbered = TableStore(spark).save(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(numbered.select(place.alias("place"), "text"), shingle_words=3, distance=3, id_col="place")
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id._row").alias("_first"))
+    return numbered.join(firsts.hint("shuffle_hash"), F.col("_row") == F.col("_first"), "left_semi").select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
