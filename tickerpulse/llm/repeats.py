@@ -19,7 +19,7 @@ ANCHOR = 64
 RUN, BLOCK = 1024, 1 << 20
 #: Different segments in a group beyond which its strings are compared by hash.
 LARGE_GROUP = 1000
-#: Bytes of segments that are put in suffix order together.
+#: Bytes of segments that are compared together.
 SORTED = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
@@ -78,10 +78,9 @@ def segments(data: bytes, length: int) -> Iterator[tuple[int, int, int, int, int
 def previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Which of the ``length``-byte strings at ascending ``starts`` also start elsewhere, and which earlier.
 
-    The strings are put in suffix order by doubling the compared prefix. Strings with a common
-    prefix of ``length`` are neighbours there, so the nearest smaller position on either side, with
-    which a string has its longest earlier match, reaches that length unless the string is the
-    first of its neighbours. Matches beyond ``length`` change nothing and are not measured.
+    The strings are ranked by doubling the compared prefix until it covers ``length`` bytes. Equal
+    strings have equal ranks, and all but the first of them start earlier too. Matches beyond
+    ``length`` change nothing and are not measured.
     """
     size = 8
     words = np.lib.stride_tricks.sliding_window_view(data, 8)
@@ -220,8 +219,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
 
     Equal strings are brought together by the least hash of the short strings in them, and runs of
     strings with the same one are a segment. Most segments of copied text are equal as a whole and
-    are only counted. The others are put in suffix order, group by group, and longest previous
-    factors tell which of their strings occurred before. Groups with very many different segments,
+    are only counted, by a hash of their bytes. The others' strings are ranked by their first
+    ``length`` bytes, group by group, and those of equal rank are the repeats. Groups with very many different segments,
     around a passage that a large part of the corpus quotes, have their strings counted by 128-bit
     hash instead, so no task holds more than ``LARGE_GROUP`` segments of one group.
 
