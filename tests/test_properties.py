@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import market, matching
@@ -13,8 +14,11 @@ def rows_of(df, cols):
     return Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
 
-def test_matching_equals_a_substring_search(spark):
+@pytest.mark.parametrize("automaton_bytes, waiting_bytes", [(64 << 20, 64 << 20), (500, 64 << 20), (500, 1)])
+def test_matching_equals_a_substring_search(monkeypatch, spark, automaton_bytes, waiting_bytes):
     """Over 400 keys, many inside each other; made up for the test."""
+    monkeypatch.setattr(matching, "AUTOMATON_BYTES", automaton_bytes)
+    monkeypatch.setattr(matching, "WAITING_BYTES", waiting_bytes)
     keys = [(i, f"{'ab' * (i % 4)}x{i // 4}", f"S{i}") for i in range(420)]
     texts = ["", None, "nothing here", *(f"say {keys[i][1]} and {keys[(7 * i) % 420][1]}s" for i in range(0, 420, 3))]
     dictionary = spark.createDataFrame(keys, "ordinal long, entity string, symbol string")

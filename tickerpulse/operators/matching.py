@@ -5,13 +5,14 @@ substring (no word boundaries). When several keys occur, the one with the lowest
 register ordinal wins, whatever its position or length.
 
 The dictionary becomes one Aho-Corasick automaton per task, which reads each text
-once. The time per headline hardly depends on the number of keys, headlines are
+once; a very large one becomes several, built and used one after another. The time per headline hardly depends on the number of keys, headlines are
 neither shuffled nor exploded, and streams use the same plan as batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import ahocorasick
 import pyarrow as pa
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.dates import in_compact_range, in_open_range, parse_compact_date
 from tickerpulse.functions.text import normalize_headline
 
-# Every task holds the dictionary; this is room for some two million company names.
-MAX_DICTIONARY_BYTES = 64 << 20
+# Bytes of keys in one automaton, room for some two million company names, and bytes of texts
+# that wait for each automaton where there are several.
+AUTOMATON_BYTES = 64 << 20
+WAITING_BYTES = 64 << 20
 MATCHES = "array<struct<ordinal:bigint,entity:string,symbol:string>>"
 _MATCHES = pa.list_(pa.struct([("ordinal", pa.int64()), ("entity", pa.string()), ("symbol", pa.string())]))
 
@@ -69,33 +72,64 @@ def in_range_headlines(headlines: DataFrame, after: str, before: str,
     return with_norm_text(spread(kept, min_partitions))
 
 
+def build_automaton(entities: pa.Array, block: int = 0, blocks: int = 1) -> ahocorasick.Automaton:
+    """An automaton over one block of the keys, giving their places in ``entities``."""
+    automaton = ahocorasick.Automaton()
+    for place, entity in enumerate(entities):
+        key = entity.as_py()
+        if blocks == 1 or crc32(key.encode("utf-8", "replace")) % blocks == block:
+            automaton.add_word(key, place)
+    automaton.make_automaton()
+    return automaton
+
+
+def find_places(texts: list[str | None], automaton: ahocorasick.Automaton) -> list[set[int]]:
+    return [{place for _, place in automaton.iter(text)} if text and len(automaton) else set() for text in texts]
+
+
 def key_finder(dictionary: DataFrame) -> Callable[[Column], Column]:
     """A column function giving the keys that a text contains, lowest ordinal first.
 
-    Raises ``ValueError`` for a dictionary over ``MAX_DICTIONARY_BYTES``.
+    Keys beyond ``AUTOMATON_BYTES`` are dealt to several automata. A task then gathers texts, reads
+    them with one automaton after another and merges each text's matches, so that it never holds
+    more than one automaton, whatever the size of the dictionary.
     """
     keys = dictionary.select("ordinal", "entity", "symbol")
     size = keys.agg(F.sum(F.octet_length("entity"))).first()[0] or 0
-    if size > MAX_DICTIONARY_BYTES:
-        raise ValueError(f"the match keys take {size} bytes; at most {MAX_DICTIONARY_BYTES} are allowed")
+    blocks, waiting_bytes = 1 + size // (AUTOMATON_BYTES + 1), WAITING_BYTES
+    rows = keys.orderBy("ordinal").collect()
     shared = dictionary.sparkSession.sparkContext.broadcast(
-        [{"ordinal": r.ordinal, "entity": r.entity, "symbol": r.symbol} for r in keys.orderBy("ordinal").collect()])
-    built: list[ahocorasick.Automaton] = []  # filled once in each task
+        pa.array([{"ordinal": r.ordinal, "entity": r.entity, "symbol": r.symbol} for r in rows], _MATCHES.value_type))
+    built: list[tuple[ahocorasick.Automaton, list[dict]]] = []  # filled once in each task
 
     def find(texts: pa.Array) -> pa.Array:
         if not built:
-            automaton = ahocorasick.Automaton()
-            for place, key in enumerate(shared.value):
-                automaton.add_word(key["entity"], place)
-            automaton.make_automaton()
-            built.append(automaton)
-        automaton, entries = built[0], shared.value
-        if not entries:
-            return pa.array([[]] * len(texts), _MATCHES)
-        places = (sorted({place for _, place in automaton.iter(text)}) if text else () for text in texts.to_pylist())
-        return pa.array([[entries[i] for i in own] for own in places], _MATCHES)
-
-    return F.arrow_udf(find, MATCHES)
+            built.append((build_automaton(shared.value.field("entity")), shared.value.to_pylist()))
+        automaton, entries = built[0]
+        return pa.array([[entries[i] for i in sorted(own)] for own in find_places(texts.to_pylist(), automaton)], _MATCHES)
+
+    def find_in_turn(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def searched(waiting: list[pa.Array]) -> Iterator[pa.Array]:
+            found = [[set() for _ in texts] for texts in waiting]
+            for block in range(blocks if waiting else 0):
+                automaton = build_automaton(shared.value.field("entity"), block, blocks)
+                for texts, places in zip(waiting, found):
+                    for own, more in zip(places, find_places(texts.to_pylist(), automaton)):
+                        own |= more
+                del automaton  # before the next one is built
+            for places in found:
+                yield pa.array([[shared.value[i].as_py() for i in sorted(own)] for own in places], _MATCHES)
+
+        waiting, size = [], 0
+        for texts in batches:
+            waiting.append(texts)
+            size += texts.nbytes
+            if size >= waiting_bytes:
+                yield from searched(waiting)
+                waiting, size = [], 0
+        yield from searched(waiting)
+
+    return F.arrow_udf(find if blocks == 1 else find_in_turn, MATCHES)
 
 
 def tag_first_entity(rows: DataFrame, dictionary: DataFrame, text_col: str = "norm_text") -> DataFrame:
