@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import (
-    decontaminate, fingerprints, line_dedup, mixing, repeats, secret_scan, simhash, token_counts,
+    bpe, decontaminate, fingerprints, line_dedup, mixing, repeats, secret_scan, simhash, token_counts,
     token_records, toxicity,
 )
 
@@ -110,6 +110,13 @@ def describe_records(index: DataFrame) -> DataFrame:
         described, f"doc_id {index.schema['doc_id'].dataType.simpleString()}, start long, n_tokens long, ids_crc32 long")
 
 
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document, decode it again, and report digests of both."""
+    out = bpe.encode_texts(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return out.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters and tokens of each document under a unigram tokenizer."""
     vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -65,12 +65,14 @@ class Encoder:
     """Token ids as little-endian bytes, the same as the tokenizer gives for whole texts.
 
     A tokenizer that drops white space treats each word on its own. Then only words not seen before
-    are encoded, many at a time, and texts are put together from them.
+    are encoded, many at a time, and texts are put together from them. Texts that spell out a special
+    token are encoded as a whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = ids("New\n words, here ") == ids("New") + ids("words,") + ids("here")
@@ -87,6 +89,7 @@ class Encoder:
         self.letters = Tokenizer.from_str(json.dumps(parts)) if self.by_word and self.lowers and self.ends_word.any() else None
         if self.letters and self._encode(["größe", "a"]) != [np.array(e.ids, self.dtype).tobytes() for e in self.letters.encode_batch_fast(["größe", "a"], add_special_tokens=False)]:
             self.letters = None
+        self.special = [t["content"].lower() if self.letters else t["content"] for t in json.loads(definition)["added_tokens"]]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in
@@ -103,10 +106,16 @@ class Encoder:
         others = [w for w in new if w not in self.words]
         self.words.update(zip(others, self._encode(others)))
 
-    def _split(self, text: str) -> list[str]:
-        """Parts that the tokenizer treats on their own: words in lower case, punctuation after them."""
+    def _split(self, text: str) -> list[str] | None:
+        """Parts that the tokenizer treats on their own: words in lower case, punctuation after them.
+
+        None if the text may hold a special token.
+        """
+        text = text.lower() if self.letters else text
+        if any(token in text for token in self.special):
+            return None
         if self.letters:
-            text = _MARKS.sub(r" \g<0>", text.lower())
+            text = _MARKS.sub(r" \g<0>", text)
         return text.replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -122,15 +131,15 @@ class Encoder:
                 yield from self._encode(chunk)
                 continue
             plain = [t.isascii() or ("Σ" not in t and is_normalized("NFC", t)) for t in chunk]
-            split = [self._split(t) if ok else [] for t, ok in zip(chunk, plain)]
+            split = [self._split(t) if ok else None for t, ok in zip(chunk, plain)]
             if len(self.words) > REMEMBERED:
                 self.earlier, self.words = self.words, {}
-            new = set(filterfalse(self.words.__contains__, set().union(*split)))
+            new = set(filterfalse(self.words.__contains__, set().union(*filter(None, split))))
             known = new & self.earlier.keys()
             self.words.update((word, self.earlier[word]) for word in known)
             self._learn(new - known)
-            for text, ok, words in zip(chunk, plain, split):
-                yield b"".join(map(self.words.__getitem__, words)) if ok else self._encode([text])[0]
+            for text, words in zip(chunk, split):
+                yield self._encode([text])[0] if words is None else b"".join(map(self.words.__getitem__, words))
 
 
 _encoders: dict[int, Encoder] = {}
