@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import (
-    bpe, decontaminate, fingerprints, line_dedup, mixing, repeats, secret_scan, simhash, token_counts,
+    bpe, decontaminate, fingerprints, line_dedup, mixing, phrases, repeats, secret_scan, simhash, token_counts,
     token_records, toxicity,
 )
 
@@ -123,6 +123,11 @@ def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, data_dir), vocabulary)
 
 
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the phrases whose words most belong together."""
+    return phrases.collocations(documents(spark, data_dir), least=30, top=2000)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document, learned from four fifths of the labels; the rest is held out for checks."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
