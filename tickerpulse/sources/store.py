@@ -52,7 +52,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
