@@ -9,7 +9,9 @@ same scan. It is counted for one full cycle, which gives each shard once.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,20 @@ SHARDS = 4
 LONGEST = 4
 #: Bits of the filter of frequent phrases that all tasks get. More phrases make it less sharp: then more
 #: phrases are counted, but none is missed.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 #: Bits in one of Spark's bitmaps.
 BITMAP = 1 << 15
-#: Bytes of text counted together, and of text for which a bucket of counts is made.
-CHUNK, BUCKET = 1 << 24, 1 << 26
+#: Bytes of text split together, and of hashed words for which a bucket of counts is made.
+CHUNK, BUCKET = 1 << 22, 1 << 26
 
 Filter = np.ndarray | None
 
 
+@lru_cache(maxsize=4)
+def unpack(packed: bytes | None) -> Filter:
+    return packed and np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, int]:
     """Lower-case words of all texts as numbers, the words they stand for, and the number for a break.
 
@@ -63,22 +70,32 @@ def held(known: Filter, hashes: np.ndarray) -> np.ndarray:
     return (known[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_new(texts: pa.Array, lang: str, frequent: Filter, earlier: Filter, first_cycle: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the phrases to count in ``texts`` now.
+def hash_texts(texts: pa.Array, lang: str) -> np.ndarray:
+    """The hashes of all words of the texts in order; breaks are 0."""
+    codes, words, gap = split_words(texts)
+    hashes = hash_words(words, lang)
+    hashes[gap] = 0
+    return hashes[codes]
+
+
+def count_new(words: np.ndarray, frequent: Filter, earlier: Filter, first_cycle: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the phrases to count now, from the hashes of the words.
 
     These are the phrases made of two that are ``frequent``, without those for which this held
     ``earlier``, a cycle ago: they were counted here then. All words are counted in the first cycle.
     """
-    codes, words, gap = split_words(texts)
-    single = hash_words(words, lang)[codes]
-    hashes, active = single, codes != gap
-    done, found = active & (not first_cycle), []
+    places = np.flatnonzero(words)  # where phrases of the length in turn start
+    hashes, done, found = words[places], np.full(len(places), not first_cycle), []
     for size in range(1, LONGEST + 1):
-        found.append(hashes[active & ~done])
-        if size < LONGEST:
-            both = active & held(frequent, hashes), done & held(earlier, hashes)
-            active, done = (x[:-1] & x[1:] for x in both)
-            hashes = longer(hashes[:-1], single[size:])
+        found.append(hashes[~done])
+        if size == LONGEST:
+            break
+        kept = held(frequent, hashes)
+        places, hashes, done = places[kept], hashes[kept], done[kept]
+        done &= held(earlier, hashes)
+        follows = np.flatnonzero(np.diff(places) == 1)
+        places, hashes, done = places[follows], hashes[follows], done[follows] & done[follows + 1]
+        hashes = longer(hashes, words[places + size])
     return np.unique(np.concatenate(found), return_counts=True)
 
 
@@ -136,16 +153,16 @@ class CountTable:
         (counts.repartition(self.buckets, "hash").groupBy("hash").agg(F.sum("n").alias("n"))
          .write.bucketBy(self.buckets, "hash").option("path", self.path).mode("append").saveAsTable(self.name))
 
-    def frequent(self, least: int) -> np.ndarray:
-        """A filter of the hashes counted at least so often. Its size is fixed."""
+    def frequent(self, least: int) -> bytes:
+        """A filter of the hashes counted at least so often, packed. Its size is bounded."""
         place = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
         often = self.spark.table(self.name).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         maps = (often.select(F.floor(place / BITMAP).alias("map"), (place % BITMAP).alias("bit"))
                 .groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits")))
         out = np.zeros((FILTER_BITS // BITMAP, BITMAP // 8), np.uint8)
-        for row in maps.toLocalIterator():
+        for row in maps.collect():
             out[row["map"]] = np.frombuffer(row["bits"], np.uint8)
-        return out.reshape(-1)
+        return zlib.compress(out.tobytes(), 1)
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -158,31 +175,40 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     counts the phrases found by their words, so that equal hashes do no harm.
     """
     spark, store = docs.sparkSession, TableStore(docs.sparkSession)
-    dealt = store.save(docs.withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")), "phrase_shards", ["shard"])
-    size = dealt.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def coded(texts: pa.Array, lang: str) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([hash_texts(texts, lang).tobytes()])], ["words"])
+
+    dealt = store.save(by_language(docs, coded, "words binary").withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")),
+                       "phrase_shards", ["shard"])
+    size = dealt.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     table = CountTable(store, max(spark.sparkContext.defaultParallelism, size // BUCKET))
-    filters: list[Filter] = [None]
+    filters: list[bytes | None] = [None]
     share = spark.sparkContext.broadcast
-    while len(filters) <= SHARDS or not np.array_equal(filters[-1], filters[-1 - SHARDS]):
+    while len(filters) <= SHARDS or filters[-1] != filters[-1 - SHARDS]:
         scan = len(filters) - 1
         known = share((filters[-1], filters[-1 - SHARDS] if scan >= SHARDS else None))
 
-        def count(texts: pa.Array, lang: str, known=known, first_cycle=scan < SHARDS) -> Iterator[pa.RecordBatch]:
-            hashes, counts = count_new(texts, lang, *known.value, first_cycle)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+        def count(batches: Iterator[pa.RecordBatch], known=known, first_cycle=scan < SHARDS) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+                hashes, counts = count_new(words, *map(unpack, known.value), first_cycle)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
-        table.add(by_language(dealt.where(F.col("shard") == scan % SHARDS), count, "hash long, n long"))
+        shard = dealt.where(F.col("shard") == scan % SHARDS).select("words")
+        table.add(shard.mapInArrow(count, "hash long, n long"))
         filters.append(table.frequent(least))
+        known.destroy()
     table.drop()
     found = share(filters[-1])
 
     def name(texts: pa.Array, lang: str) -> Iterator[pa.RecordBatch]:
-        for length, phrases, counts in count_known(texts, lang, found.value):
+        for length, phrases, counts in count_known(texts, lang, unpack(found.value)):
             same = lambda value, kind: pa.array([value] * len(phrases), kind)
             yield pa.RecordBatch.from_arrays([same(lang, pa.string()), same(length, pa.int32()), phrases, pa.array(counts)],
                                              ["lang", "size", "phrase", "n"])
 
-    named = by_language(dealt, name, "lang string, size int, phrase string, n long")
+    named = by_language(docs, name, "lang string, size int, phrase string, n long")
     return named.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
