@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 
 from tickerpulse.sources.store import TableStore
 
-SHARDS = 4
+SHARDS = 2
 LONGEST = 4
 #: Bits of the filter of frequent phrases that all tasks get. More phrases make it less sharp: then more
 #: phrases are counted, but none is missed.
 FILTER_BITS = 1 << 26
 #: Bits in one of Spark's bitmaps.
 BITMAP = 1 << 15
-#: Bytes of text split together, and of hashed words for which a bucket of counts is made.
-CHUNK, BUCKET = 1 << 22, 1 << 26
+#: Bytes of text split together.
+CHUNK = 1 << 22
+#: Marks hashes of the longest phrases, which no other phrase waits for.
+LAST = np.uint64(1 << 63)
 
 Filter = np.ndarray | None
 
@@ -87,9 +89,10 @@ def count_new(words: np.ndarray, frequent: Filter, earlier: Filter, first_cycle:
     places = np.flatnonzero(words)  # where phrases of the length in turn start
     hashes, done, found = words[places], np.full(len(places), not first_cycle), []
     for size in range(1, LONGEST + 1):
-        found.append(hashes[~done])
         if size == LONGEST:
+            found.append(hashes[~done] | LAST)
             break
+        found.append(hashes[~done] & ~LAST)
         kept = held(frequent, hashes)
         places, hashes, done = places[kept], hashes[kept], done[kept]
         done &= held(earlier, hashes)
@@ -145,18 +148,23 @@ def by_language(docs: DataFrame, count: Callable[[pa.Array, str], Iterator[pa.Re
 class CountTable:
     """Counts by hash, added to scan by scan. Buckets keep equal hashes together, so sums need no shuffle."""
 
-    def __init__(self, store: TableStore, buckets: int):
-        self.spark, self.path, self.buckets = store.spark, store.path("phrase_counts"), buckets
+    def __init__(self, store: TableStore):
+        self.spark, self.path = store.spark, store.path("phrase_counts")
+        self.buckets = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
         self.name = f"phrase_counts_{uuid.uuid4().hex}"
 
     def add(self, counts: DataFrame) -> None:
         (counts.repartition(self.buckets, "hash").groupBy("hash").agg(F.sum("n").alias("n"))
          .write.bucketBy(self.buckets, "hash").option("path", self.path).mode("append").saveAsTable(self.name))
 
-    def frequent(self, least: int) -> bytes:
-        """A filter of the hashes counted at least so often, packed. Its size is bounded."""
+    def frequent(self, least: int, longest: bool) -> bytes:
+        """A filter of the hashes counted at least so often, packed. Its size is bounded.
+
+        The ``longest`` phrases are only wanted at the end.
+        """
         place = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
         often = self.spark.table(self.name).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        often = often if longest else often.where("hash >= 0")
         maps = (often.select(F.floor(place / BITMAP).alias("map"), (place % BITMAP).alias("bit"))
                 .groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits")))
         out = np.zeros((FILTER_BITS // BITMAP, BITMAP // 8), np.uint8)
@@ -181,8 +189,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
     dealt = store.save(by_language(docs, coded, "words binary").withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")),
                        "phrase_shards", ["shard"])
-    size = dealt.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    table = CountTable(store, max(spark.sparkContext.defaultParallelism, size // BUCKET))
+    table = CountTable(store)
     filters: list[bytes | None] = [None]
     share = spark.sparkContext.broadcast
     while len(filters) <= SHARDS or filters[-1] != filters[-1 - SHARDS]:
@@ -197,10 +204,10 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
         shard = dealt.where(F.col("shard") == scan % SHARDS).select("words")
         table.add(shard.mapInArrow(count, "hash long, n long"))
-        filters.append(table.frequent(least))
+        filters.append(table.frequent(least, longest=False))
         known.destroy()
+    found = share(table.frequent(least, longest=True))
     table.drop()
-    found = share(filters[-1])
 
     def name(texts: pa.Array, lang: str) -> Iterator[pa.RecordBatch]:
         for length, phrases, counts in count_known(texts, lang, unpack(found.value)):
