@@ -10,6 +10,7 @@ import xxhash
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerpulse.llm.texts import id_and_text
 
@@ -17,6 +18,8 @@ from tickerpulse.llm.texts import id_and_text
 EXACT = 8
 #: Sums modulo 2^16 of signs hashed from the 8-byte strings inside paragraphs: likeness.
 NEAR = 256
+#: Bytes of text in a range of documents, and the most ranges.
+RANGE, MOST_RANGES = 1 << 25, 20_000
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -94,23 +97,29 @@ def _in_ranges(texts: DataFrame) -> DataFrame:
 
     Each range ends with the document that comes next (``follows`` is 1), which for the last range
     is the first of all. Ranges are cut at quantiles of the ids, so they hold about as many
-    documents each, and the texts are shuffled once.
+    documents each, and their number follows the size of the texts. The texts are shuffled once,
+    a range to a task.
     """
     spark = texts.sparkSession
-    n = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce(-F.col("doc_id").cast("double"), F.lit(float("inf")))
-    keyed = texts.withColumn("key", F.least(key, F.lit(1e300)))
-    cuts = keyed.agg(F.percentile_approx("key", [i / n for i in range(1, n)], 100 * n)).first()[0] or []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="key", outputCol="range").transform(keyed) if len(splits) > 2 else keyed.withColumn("range", F.lit(0.0))
-    firsts = ranged.groupBy("range").agg(F.min("key").alias("first_key")).orderBy("range").collect()
-    heads = [(r["first_key"], firsts[i - 1]["range"]) for i, r in enumerate(firsts)]
-    heads = spark.createDataFrame(heads, "key double, before double")  # a row for each range
+    whole = isinstance(texts.schema["doc_id"].dataType, T.IntegralType)
+    place = F.col("doc_id") if whole else F.col("doc_id").cast("double")
+    # Doubles are precise enough for the cuts; the order within a range follows the ids themselves.
+    keyed = texts.withColumn("place", place).withColumn("key", F.least(F.coalesce(-place.cast("double"), F.lit(1e300)), F.lit(1e300)))
+    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = min(max(spark.sparkContext.defaultParallelism, size // RANGE), MOST_RANGES)
+    cuts = keyed.agg(F.percentile_approx("key", [i / n for i in range(1, n)], 100 * n)).first()[0] if n > 1 else None
+    splits = [float("-inf"), *sorted(set(cuts or [])), float("inf")]
+    ranged = (Bucketizer(splits=splits, inputCol="key", outputCol="range").transform(keyed) if len(splits) > 2
+              else keyed.withColumn("range", F.lit(0.0))).withColumn("range", F.col("range").cast("int"))
+    firsts = ranged.groupBy("range").agg(F.max("place").alias("place")).orderBy("range").collect()
+    heads = spark.createDataFrame([(r["place"], firsts[i - 1]["range"]) for i, r in enumerate(firsts)],  # a row for each range
+                                  T.StructType([T.StructField("head", ranged.schema["place"].dataType), T.StructField("before", T.IntegerType())]))
     places = F.array_compact(F.array(F.struct(F.col("range"), F.lit(0).alias("follows")),
                                      F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("range"), F.lit(1).alias("follows")))))
-    return (ranged.join(F.broadcast(heads), "key", "left").select(F.explode(places).alias("p"), "key", "doc_id", "text")
-            .select("p.range", "p.follows", "key", "doc_id", "text")
-            .repartition("range").sortWithinPartitions("range", "follows", "key", "text").drop("key"))
+    return (ranged.join(F.broadcast(heads), F.col("place").eqNullSafe(F.col("head")), "left")
+            .select(F.explode(places).alias("p"), "place", "doc_id", "text").select("p.range", "p.follows", "place", "doc_id", "text")
+            .repartitionById(len(splits) - 1, "range")
+            .sortWithinPartitions("range", "follows", F.desc_nulls_last("place"), "text").drop("place"))
 
 
 def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
