@@ -42,7 +42,10 @@ def normalized_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headlines_in_range_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dated strictly inside the study year, NULL and empty texts included."""
-    study = NewsStudy(spark, data_dir)
+    return count_in_range(NewsStudy(spark, data_dir))
+
+
+def count_in_range(study: NewsStudy) -> DataFrame:
     d = parse_compact_date("publish_date")
     compact = in_compact_range("publish_date", study.after, study.before)
     return study.raw.headlines().where(compact & in_open_range(d, study.after, study.before)).agg(
@@ -81,7 +84,10 @@ def singleton_matched_headlines(spark: SparkSession, data_dir: str) -> DataFrame
 
 def mention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions per company counting only unrepeated headlines, most first."""
-    tags = NewsStudy(spark, data_dir).tags()
+    return rank_unrepeated(NewsStudy(spark, data_dir).tags())
+
+
+def rank_unrepeated(tags: DataFrame) -> DataFrame:
     # Every copy of a text has the same match, so one aggregate per text gives both its
     # copy count and its entity; no join back to the (possibly hot) repeated texts.
     texts = tags.groupBy("norm_text").agg(F.count("*").alias("_copies"),

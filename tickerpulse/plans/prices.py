@@ -75,7 +75,10 @@ def reaction_flags(spark: SparkSession, data_dir: str, min_mentions: int = MIN_M
 
 def mean_hit_rate(spark: SparkSession, data_dir: str, min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """Unweighted mean of per-company hit rates, with the pooled rate beside it."""
-    rates = impact_table(NewsStudy(spark, data_dir), min_mentions)
+    return mean_of_rates(impact_table(NewsStudy(spark, data_dir), min_mentions))
+
+
+def mean_of_rates(rates: DataFrame) -> DataFrame:
     agg = rates.agg(F.count("*").alias("entities"),
                     F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("mentions"),
                     F.coalesce(F.sum("hits"), F.lit(0)).cast("long").alias("hits"),

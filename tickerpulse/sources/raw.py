@@ -61,6 +61,14 @@ ALIAS_FILE_SCHEMA = T.StructType([
 ])
 
 
+#: Quotes inside fields are doubled, and outer spaces belong to the text.
+CSV_FORMAT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: What the reader takes as NULL beside an empty field without quotes: a text that no feed has.
+NO_TEXT = "\x01"
+#: Timestamps in JSON keep their microseconds.
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 class RawTables:
     """The raw tables of one data folder, read lazily with column pruning left to Catalyst."""
 
@@ -95,8 +103,10 @@ class RawTables:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Comma-separated files whose first line names the columns; every value is text
-    unless a schema says otherwise. Quoted fields keep their commas."""
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    unless a schema says otherwise. Quoted fields keep their commas and line breaks; an empty field
+    is NULL and a quoted empty one is the empty string. A file is read by one task, because a line
+    break may belong to a field, so large feeds should come as many files."""
+    reader = spark.read.options(header=True, multiLine=True, **CSV_FORMAT, nullValue=NO_TEXT)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -119,7 +129,9 @@ def read_price_files(spark: SparkSession, path_glob: str) -> DataFrame:
     the price ingest job types them.
     """
     df = read_csv(spark, path_glob, PRICE_FILE_SCHEMA)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *PRICE_FILE_SCHEMA.names)
+    # Spark gives the name as in a web address, except that a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return df.select(name.alias("file_name"), *PRICE_FILE_SCHEMA.names)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
