@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tickerpulse.operators import sketches
+from tickerpulse.operators import polarity, sketches
 from tickerpulse.plans import approx, ingest, news, plays, reviews
 from tickerpulse.plans.study import NewsStudy
 from tickerpulse.sources.sinks import tsv_lines, write_tsv
@@ -190,9 +190,10 @@ def test_headline_sentiment_brute_force(spark, sf001):
     from tickerpulse.plans import sentiment
     out = {r["tone"]: r for r in sentiment.headline_sentiment(spark, sf001).collect()}
     scores = defaultdict(float)
-    for r in reviews.word_polarity(spark, sf001).collect():
-        scores[r["word"]] += r["score"] if r["polarity"] == "positive" else -r["score"]
     study = NewsStudy(spark, sf001)
+    lowered = study.raw.reviews().withColumn("text", F.lower("text"))
+    for r in polarity.word_scores(polarity.word_counts(lowered)).collect():
+        scores[r["word"]] += r["score"] if r["polarity"] == "positive" else -r["score"]
     groups = defaultdict(list)
     for r in study.reactions().select("headline_text", "status", "flag", "pct_change").collect():
         tone_score = sum(scores.get(w, 0.0) for w in re.findall("[A-Za-z0-9_]+", r["headline_text"].lower()))

@@ -17,9 +17,13 @@ def is_missing_text(col: Column | str) -> Column:
 
 
 def parse_double(col: Column | str) -> Column:
-    """Trimmed text as double; NULL, empty, 'null', unparsable, 'NaN' and infinite values give NULL."""
-    value = F.trim(_col(col)).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)  # NaN ranks above infinity
+    """Trimmed text as double; NULL, empty, 'null', unparsable, 'NaN' and infinite values give NULL.
+
+    So do numbers with the type letter of program code, such as '12.5d', which the cast would take.
+    """
+    text = F.trim(_col(col))
+    value = text.try_cast("double")
+    return F.when((F.abs(value) < float("inf")) & ~F.lower(F.right(text, F.lit(1))).isin("d", "f"), value)  # NaN ranks above infinity
 
 
 def parse_long(col: Column | str) -> Column:

@@ -71,16 +71,21 @@ def word_scores(counts: DataFrame, more_than: int = 1000) -> DataFrame:
     return pos.unionByName(neg)
 
 
-def overused_words(counts: DataFrame, by: str, top: int = 10) -> DataFrame:
+def uses_by_word(counts: DataFrame) -> DataFrame:
+    """``word`` and ``n_all``, its uses in all groups."""
+    return counts.groupBy("word").agg(F.sum("n").alias("n_all"))
+
+
+def overused_words(counts: DataFrame, words: DataFrame, by: str, top: int = 10) -> DataFrame:
     """The ``top`` words that each group uses most beyond its share of all their uses.
 
-    ``counts`` has ``by``, ``word`` and ``n``. The score is the log-likelihood ratio of the count
+    ``counts`` has ``by``, ``word`` and ``n``; ``words`` is ``uses_by_word`` of it, as a saved table, so
+    that the join with a word that every group uses can be split. The score is the log-likelihood ratio of the count
     against the expected one, which allows for chance; ties go to the first word.
     """
-    words = counts.groupBy("word").agg(F.sum("n").alias("_n_all"))
     groups = counts.groupBy(by).agg(F.sum("n").alias("_t"))
     total = counts.agg(F.sum("n").cast("double")).scalar()
-    expected = F.col("_t").cast("double") * F.col("_n_all") / total
+    expected = F.col("_t").cast("double") * F.col("n_all") / total
     n = F.col("n")
     scored = (counts.join(words, "word").join(groups, by).withColumn("expected", expected).where(n > F.col("expected"))
               .withColumn("score", 2 * (n * F.log(n / F.col("expected")) - (n - F.col("expected")))))
@@ -88,23 +93,27 @@ def overused_words(counts: DataFrame, by: str, top: int = 10) -> DataFrame:
     return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(by, "rank", "word", "n", "expected", "score")
 
 
-def lexicon_scores(reviews: DataFrame, scores: DataFrame, pattern: str = WORD_PATTERN,
+def scores_by_word(scores: DataFrame) -> DataFrame:
+    """``word`` with its ``positive`` and its ``negative`` score side by side."""
+    score_of = lambda name: F.sum(F.when(F.col("polarity") == name, F.col("score"))).alias(name)
+    return scores.groupBy("word").agg(score_of("positive"), score_of("negative"))
+
+
+def lexicon_scores(reviews: DataFrame, words: DataFrame, pattern: str = WORD_PATTERN,
                    key: str = "review_id") -> DataFrame:
     """Per review row with text: n_tokens, pos_score, neg_score and net.
 
     Rows sharing ``key`` are copies of one review, so each distinct review is
     scored once: its token occurrences join the score table by word and sum back
-    per key, and every copy then picks up its review's figures.
+    per key, and every copy then picks up its review's figures. ``words`` is
+    ``scores_by_word`` as a saved table, so that the join with a very common word can be split.
     """
     rows = reviews.where(F.col("text").isNotNull())
     distinct = rows.select(key, "text").dropDuplicates([key])
-    wide = scores.groupBy("word").agg(
-        F.sum(F.when(F.col("polarity") == "positive", F.col("score"))).alias("_p"),
-        F.sum(F.when(F.col("polarity") == "negative", F.col("score"))).alias("_n"))
     occ = distinct.select(key, F.explode(tokenize("text", pattern)).alias("word"))
-    summed = occ.join(wide, "word", "left").groupBy(key).agg(
-        F.count("*").alias("_k"), F.coalesce(F.sum("_p"), F.lit(0.0)).alias("_ps"),
-        F.coalesce(F.sum("_n"), F.lit(0.0)).alias("_ns"))
+    summed = occ.join(words, "word", "left").groupBy(key).agg(
+        F.count("*").alias("_k"), F.coalesce(F.sum("positive"), F.lit(0.0)).alias("_ps"),
+        F.coalesce(F.sum("negative"), F.lit(0.0)).alias("_ns"))
     out = rows.select(key, "stars").join(summed, key, "left")
     pos = F.coalesce("_ps", F.lit(0.0))
     neg = F.coalesce("_ns", F.lit(0.0))

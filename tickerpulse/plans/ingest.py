@@ -10,11 +10,11 @@ from tickerpulse.sources.store import TableStore
 
 
 def _run(spark: SparkSession, name: str, pair, store: TableStore | None,
-         partition_by: list[str] | None = None) -> DataFrame:
+         sort_by: list[str] | None = None) -> DataFrame:
     store = store or TableStore(spark)
     clean, quarantine = pair
     return ingest.write_ingest(spark, clean, quarantine, store.path(name),
-                               store.path(f"{name}_quarantine"), partition_by)
+                               store.path(f"{name}_quarantine"), sort_by)
 
 
 def headline_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -28,10 +28,9 @@ def company_ingest(spark: SparkSession, data_dir: str, store: TableStore | None
 
 
 def price_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Typed daily quotes, stored partitioned by symbol so one symbol reads alone."""
+    """Typed daily quotes, stored in order of symbol and day so that one symbol reads alone."""
     return _run(spark, "prices", ingest.price_ingest(RawTables(spark, data_dir).prices()), store,
-                partition_by=["symbol"]).select(
-        "symbol", "trade_date", "open", "high", "low", "close", "adj_close", "volume")
+                sort_by=["symbol", "trade_date"])
 
 
 def review_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -1,10 +1,7 @@
 """A stored monthly mention table maintained by merging one month at a time.
 
-Each merge writes a new numbered snapshot: the previous snapshot without the
-merged month's keys, plus that month's fresh counts. Readers take the highest
-complete snapshot, so a merge that dies half way leaves the last good one in
-place, a month merged twice gives the same table, and other months are never
-rewritten with different values.
+Each month is a part of its own, so a merge writes only that month's files. A merge that dies half
+way leaves the table as it was, and a month merged twice gives the same table.
 """
 
 from __future__ import annotations
@@ -14,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerpulse.plans.study import NewsStudy
+from tickerpulse.sources.parted import PART, PartedTable
 
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("entity", T.StringType()),
@@ -22,39 +20,16 @@ MONTHLY_SCHEMA = T.StructType([
 ])
 
 
-class MonthlyMentionTable:
+class MonthlyMentionTable(PartedTable):
     def __init__(self, study: NewsStudy, name: str = "monthly_mentions_table"):
+        super().__init__(study.store, name, MONTHLY_SCHEMA)
         self.study = study
-        self.store = study.store
-        self.name = name
-
-    def _versions(self) -> list[int]:
-        done = []
-        for child in self.store.children(self.name):
-            if child.startswith("v=") and child[2:].isdigit():
-                marker = f"{self.name}/{child}/_SUCCESS"
-                if self.store.exists(marker):
-                    done.append(int(child[2:]))
-        return sorted(done)
-
-    def current(self) -> DataFrame:
-        versions = self._versions()
-        spark = self.study.spark
-        if not versions:
-            return spark.createDataFrame([], MONTHLY_SCHEMA)
-        return spark.read.parquet(self.store.path(f"{self.name}/v={versions[-1]}"))
 
     def merge_month(self, month_start: str) -> DataFrame:
         """Replace the keys of the month starting on ``month_start`` with fresh counts."""
         month = F.lit(month_start).cast("date")
-        tags = self.study.tags()
-        fresh = (tags.where((F.col("publish_date") >= month)
-                            & (F.col("publish_date") < F.add_months(month, 1)))
+        fresh = (self.study.tags().where((F.col("publish_date") >= month) & (F.col("publish_date") < F.add_months(month, 1)))
                  .groupBy("entity", F.trunc("publish_date", "month").alias("month"))
                  .agg(F.count("*").alias("n")))
-        kept = self.current().where(F.col("month") != month)
-        merged = kept.unionByName(fresh)
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        merged.write.mode("overwrite").parquet(self.store.path(f"{self.name}/v={nxt}"))
+        self.replace(fresh.withColumn(PART, F.lit(month_start)), [month_start])
         return self.current()

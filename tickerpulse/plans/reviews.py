@@ -62,7 +62,8 @@ def review_lexicon_scores(spark: SparkSession, data_dir: str,
     store = TableStore(spark)
     scores = store.save(polarity.word_scores(_counts(spark, data_dir, store), more_than),
                         "word_scores")
-    return polarity.lexicon_scores(_reviews(spark, data_dir), scores)
+    words = store.save(polarity.scores_by_word(scores), "scores_by_word")
+    return polarity.lexicon_scores(_reviews(spark, data_dir), words)
 
 
 def business_complaints(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -71,7 +72,8 @@ def business_complaints(spark: SparkSession, data_dir: str, top: int = 10) -> Da
     store = TableStore(spark)
     counts = store.save(reviews.select("business_id", F.explode(polarity.tokenize("text")).alias("word"))
                         .groupBy("business_id", "word").agg(F.count("*").alias("n")), "complaint_counts")
-    return polarity.overused_words(counts, "business_id", top)
+    words = store.save(polarity.uses_by_word(counts), "complaint_words")
+    return polarity.overused_words(counts, words, "business_id", top)
 
 
 def review_polarity_classifier(spark: SparkSession, data_dir: str,
@@ -90,7 +92,7 @@ def review_polarity_classifier(spark: SparkSession, data_dir: str,
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, more_than: int = FREQUENT_MORE_THAN,
                           eps: float = 0.0001, delta: float = 0.01,
-                          max_vocabulary: int = 10_000_000) -> DataFrame:
+                          max_vocabulary: int = 1 << 40) -> DataFrame:
     """Words used more than ``more_than`` times, found with a count-min sketch.
 
     Estimates exceed true counts by at most eps * T (T = all token occurrences) for
@@ -100,7 +102,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, more_than: int = F
     """
     words = _reviews(spark, data_dir).select(F.explode(polarity.tokenize("text")).alias("word"))
     store = TableStore(spark)
-    shape = sketches.CountMinShape.for_bounds(eps, delta, max_vocabulary, width_factor=16.0)
+    shape = sketches.CountMinShape.for_bounds(eps, delta, max_vocabulary, width_factor=64.0)
     sketch = store.save(sketches.count_min_sketch(words, "word", shape), "word_sketch")
     return sketches.sketch_heavy_hitters(words, "word", sketch, shape, more_than)
 

@@ -38,7 +38,8 @@ def headline_sentiment(spark: SparkSession, data_dir: str, more_than: int = 1000
     """Per headline tone: mentions, priced mentions, hits, hit_pct, mean tone score and the
     mean price change of priced mentions."""
     study = NewsStudy(spark, data_dir)
-    counts = study.store.save(polarity.word_counts(study.raw.reviews()), "review_word_counts")
+    reviews = study.raw.reviews().withColumn("text", F.lower("text"))  # headline words are compared in lower case
+    counts = study.store.save(polarity.word_counts(reviews), "review_word_counts")
     scores = study.store.save(polarity.word_scores(counts, more_than), "word_scores")
     reactions = study.reactions()
     tones = headline_tone(reactions.select("headline_text"), scores)

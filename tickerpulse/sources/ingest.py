@@ -81,15 +81,16 @@ def play_ingest(plays: DataFrame) -> DataFrame:
 
 def write_ingest(spark: SparkSession, clean: DataFrame, quarantine: DataFrame | None,
                  clean_path: str, quarantine_path: str | None = None,
-                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write the clean table (and quarantine) with overwrite and return the written table."""
+                 sort_by: list[str] | None = None) -> DataFrame:
+    """Write the clean table (and quarantine) with overwrite and return the written table.
+
+    With ``sort_by`` each file holds a range of these columns in order, so a reader that wants one
+    value skips all other files and row groups by their statistics.
+    """
     schema = clean.schema
-    if partition_by:
-        clean = clean.repartition(*partition_by)
-    writer = clean.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(clean_path)
+    if sort_by:
+        clean = clean.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    clean.write.mode("overwrite").parquet(clean_path)
     if quarantine is not None and quarantine_path:
         quarantine.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.schema(schema).parquet(clean_path)

@@ -57,18 +57,38 @@ class TableStore:
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def _file(self, name: str):
+        """The file system and its path of an entry."""
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        fs, path = self._file(name)
+        return fs.exists(path)
 
     def children(self, name: str) -> list[str]:
         """Names of the entries directly under table folder ``name`` (empty when absent)."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hadoop_path):
-            return []
-        return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-
+        fs, path = self._file(name)
+        return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file, which appears only when it is complete."""
+        fs, unfinished = self._file(f"{name}.unfinished")
+        out = fs.create(unfinished, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if not fs.rename(unfinished, self._file(name)[1]):
+            raise FileExistsError(self.path(name))
+
+    def read_text(self, name: str) -> str:
+        fs, path = self._file(name)
+        stream = fs.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has written in this run."""
+        fs, path = self._file(name)
+        fs.delete(path, True)

@@ -19,9 +19,9 @@ from tickerpulse.operators.market import asof_lookup
 from tickerpulse.operators.matching import in_range_headlines, tag_first_entity
 from tickerpulse.operators.polarity import polarity_label
 from tickerpulse.functions.text import tokenize
+from tickerpulse.sources.parted import KeyedTable
 from tickerpulse.sources.raw import HEADLINE_SCHEMA, REVIEW_SCHEMA
 from tickerpulse.sources.store import TableStore
-from tickerpulse.streaming.sinks import SnapshotUpsertTable
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -46,7 +46,7 @@ def streamed_tags(headlines: DataFrame, dictionary: DataFrame, after: str, befor
     return tag_first_entity(in_range_headlines(headlines, after, before), dictionary)
 
 
-def _start_upsert(agg: DataFrame, table: SnapshotUpsertTable, checkpoint: str,
+def _start_upsert(agg: DataFrame, table: KeyedTable, checkpoint: str,
                   available_now: bool) -> StreamingQuery:
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(table.upsert))
@@ -70,9 +70,9 @@ WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
 
 def start_mention_counts(headlines: DataFrame, dictionary: DataFrame, store: TableStore,
                          after: str, before: str, available_now: bool = True
-                         ) -> tuple[StreamingQuery, SnapshotUpsertTable]:
+                         ) -> tuple[StreamingQuery, KeyedTable]:
     """Running mention count per company."""
-    table = SnapshotUpsertTable(store, "mention_counts_stream", ["entity"], MENTION_COUNT_SCHEMA)
+    table = KeyedTable(store, "mention_counts_stream", ["entity"], MENTION_COUNT_SCHEMA)
     agg = streamed_tags(headlines, dictionary, after, before).groupBy("entity").agg(
         F.count("*").alias("n"))
     return _start_upsert(agg, table, store.path("mention_counts_stream_checkpoint"), available_now), table
@@ -80,9 +80,9 @@ def start_mention_counts(headlines: DataFrame, dictionary: DataFrame, store: Tab
 
 def start_daily_mentions(headlines: DataFrame, dictionary: DataFrame, store: TableStore,
                          after: str, before: str, available_now: bool = True
-                         ) -> tuple[StreamingQuery, SnapshotUpsertTable]:
+                         ) -> tuple[StreamingQuery, KeyedTable]:
     """Running mention count per company and day; late rows update their own day."""
-    table = SnapshotUpsertTable(store, "daily_mentions_stream", ["entity", "publish_date"],
+    table = KeyedTable(store, "daily_mentions_stream", ["entity", "publish_date"],
                                 DAILY_COUNT_SCHEMA)
     agg = streamed_tags(headlines, dictionary, after, before).groupBy(
         "entity", "publish_date").agg(F.count("*").alias("n"))
@@ -90,9 +90,9 @@ def start_daily_mentions(headlines: DataFrame, dictionary: DataFrame, store: Tab
 
 
 def start_word_counts(reviews: DataFrame, store: TableStore, available_now: bool = True
-                      ) -> tuple[StreamingQuery, SnapshotUpsertTable]:
+                      ) -> tuple[StreamingQuery, KeyedTable]:
     """Running word counts overall and per polarity."""
-    table = SnapshotUpsertTable(store, "review_word_counts_stream", ["word"], WORD_COUNT_SCHEMA)
+    table = KeyedTable(store, "review_word_counts_stream", ["word"], WORD_COUNT_SCHEMA)
     occ = reviews.select(polarity_label().alias("_label"), F.explode(tokenize("text")).alias("word"))
     agg = occ.groupBy("word").agg(
         F.count("*").alias("n_all"),
