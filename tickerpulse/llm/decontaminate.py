@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -19,54 +20,104 @@ from tickerpulse.sources.store import TableStore
 _NORMAL = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in (bytes(range(256)).lower()))
 
 
+#: Bytes of benchmark text in one automaton, which takes some 35 times as much memory.
+AUTOMATON_BYTES = 10 << 20
+#: Letters that spell a word's number: enough for 16 million different words.
+LETTERS = 3
+
+
 def normal_words(data: bytes) -> list[bytes]:
     """The words of UTF-8 text: runs of ASCII letters and digits and of all other characters above ASCII."""
     return data.translate(_NORMAL).split()
 
 
-def _searchable(words: list[bytes]) -> str:
-    """Words between single spaces, one character per byte, as the automaton reads them."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
+def spell(numbers: np.ndarray) -> str:
+    """Word numbers in letters, LETTERS each. The first, second and third letter are of different
+    alphabets, so a match can't start inside a word, and small alphabets keep the automaton's nodes small."""
+    letters = (numbers[:, None] >> np.array([0, 8, 16], np.int32) & 255) + np.array([0x100, 0x200, 0x300], np.int32)
+    return letters.astype("<u2").tobytes().decode("utf-16-le")
 
-def windows(items: list[tuple[str, str]], size: int) -> dict[str, tuple[int, list[str]]]:
-    """Each run of ``size`` words of an item (all words, if it has fewer), its length and the items that have it."""
-    found: dict[str, tuple[int, list[str]]] = {}
-    for item, text in items:
-        words = normal_words((text or "").encode("utf-8", "replace"))
-        for i in range(max(1, len(words) - size + 1) if words else 0):
-            window = words[i:i + size]
-            found.setdefault(_searchable(window), (len(window), []))[1].append(item)
-    return found
 
+class Benchmark:
+    """Benchmark items as numbered words, and an automaton that finds parts of them.
 
-def build_automaton(patterns: dict[str, tuple[int, list[str]]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for pattern, (n_words, items) in patterns.items():
-        automaton.add_word(pattern, (len(pattern), n_words, items))
-    automaton.make_automaton()
-    return automaton
-
+    Every run of ``window`` words holds one of the parts of half its length into which an item is cut,
+    so the automaton needs each word of an item once. Around a part that occurs in a text, the words
+    are compared with the item's. An item shorter than the window is one part and has to match whole.
+    """
 
-def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple[int, list[dict], list[str]]:
+    def __init__(self, items: list[tuple[str, str]], window: int):
+        self.window, part = window, max(1, window // 2)
+        self.numbers: dict[bytes, int] = {}
+        own = [(item, [self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words((text or "").encode("utf-8", "replace"))])
+               for item, text in items]
+        own = [(item, words) for item, words in own if words]
+        self.items = [item for item, _ in own]
+        gap = [-1] * window  # between items, so that no match runs from one into the next
+        self.words = np.array([w for _, words in own for w in (*gap, *words)] + gap, np.int32)
+        places: dict[tuple[int, ...], list[int]] = {}
+        lengths = np.array([len(words) for _, words in own], np.int64)
+        self.begins = np.cumsum(lengths + window) - lengths
+        self.needed = np.minimum(lengths, window)
+        for begin, (_, words) in zip(self.begins.tolist(), own):
+            size = part if len(words) >= window else len(words)
+            for at in range(0, len(words) - size + 1, size):
+                places.setdefault(tuple(words[at:at + size]), []).append(begin + at)
+        self.places = [np.array(found, np.int32) for found in places.values()]
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for i, key in enumerate(places):
+            self.automaton.add_word(spell(np.array(key, np.int32)), i * window + len(key) - 1)
+        self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
+        """Which words lie inside a match, and the items matched."""
+        change, items = np.zeros(len(words) + 1, np.int64), set()
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int32, len(words))
+        edge = np.full(self.window, -2, np.int32)
+        text = np.concatenate([edge, numbers, edge])
+        for end, found in self.automaton.iter(spell(numbers)):
+            places, size = self.places[found // self.window], found % self.window + 1
+            at = end // LETTERS + 1 - size
+            before, after = (self._agreeing(text, at + self.window + shift, places + shift, step, self.window - size)
+                             for shift, step in ((0, -1), (size - 1, 1)))
+            item = np.searchsorted(self.begins, places, "right") - 1
+            whole = before + size + after >= self.needed[item]
+            np.add.at(change, at - before[whole], 1)
+            np.add.at(change, at + size + after[whole], -1)
+            items.update(self.items[i] for i in item[whole].tolist())
+        return np.flatnonzero(np.cumsum(change[:-1])), items
+
+    def _agreeing(self, text: np.ndarray, at: int, places: np.ndarray, step: int, most: int) -> np.ndarray:
+        """How many words in a row, ``most`` at most, are the same next to ``at`` and next to each place."""
+        same, count = np.ones(len(places), bool), np.zeros(len(places), np.int64)
+        for i in range(step, step * (most + 1), step):
+            same &= self.words[places + i] == text[at + i]
+            if not same.any():
+                break
+            count += same
+        return count
+
+
+_ready: dict[str, Benchmark] = {}
+
+
+def ready(key: str, items: list[tuple[str, str]], window: int) -> Benchmark:
+    """The benchmark for ``key``, built once in each process and kept for the tasks that follow."""
+    if key not in _ready:
+        _ready.clear()
+        _ready[key] = Benchmark(items, window)
+    return _ready[key]
+
+
+def scan_text(text: str, benchmark: Benchmark) -> tuple[int, list[dict], list[str]]:
     """Number of words, the words inside matches with their place in ``text``, and the items matched."""
     data = text.encode("utf-8", "replace")
     words = normal_words(data)
-    if not words or not len(automaton):
+    if not words or not benchmark.items:
         return len(words), [], []
-    items, begins, lengths = set(), [], []
-    for end, (length, n_words, own) in automaton.iter(_searchable(words)):
-        begins.append(end - length + 1)
-        lengths.append(n_words)
-        items.update(own)
+    hit, items = benchmark.find(words)
     if not items:
         return len(words), [], []
-    spaces = np.fromiter(accumulate((len(w) + 1 for w in words), initial=0), np.int64, len(words) + 1)
-    first = np.searchsorted(spaces, begins)
-    change = np.zeros(len(words) + 1, np.int64)
-    np.add.at(change, first, 1)
-    np.add.at(change, first + lengths, -1)
-    hit = np.flatnonzero(np.cumsum(change[:-1]))
     # Normalising keeps each byte's place, so a word starts and ends where it does in the text.
     raw = np.frombuffer(data, np.uint8)
     inside = np.frombuffer(data.translate(_NORMAL), np.uint8) != 32
@@ -79,7 +130,7 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple[int, list[di
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
                          text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
-                         automaton_bytes: int = 32 << 20, carry: Sequence[str] = ()) -> DataFrame:
+                         automaton_bytes: int = AUTOMATON_BYTES, carry: Sequence[str] = ()) -> DataFrame:
     """Find every run of ``window`` words that documents share with benchmark items.
 
     Returns ``doc_id``, ``n_words``, ``hits`` (each word inside a match: its number, and its start
@@ -107,13 +158,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 10
 
     def scan(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        patterns = docs.sparkSession.sparkContext.broadcast(windows([(str(r.item), r.text) for r in own], window))
+        shared, key = docs.sparkSession.sparkContext.broadcast([(str(r.item), r.text) for r in own]), uuid.uuid4().hex
 
         def scanner():
-            automaton = build_automaton(patterns.value)
+            benchmark = ready(key, shared.value, window)
 
             def scan_all(texts: list[str]) -> list[pa.Array]:
-                columns = zip(*(scan_text(t, automaton) for t in texts)) if texts else [()] * 3
+                columns = zip(*(scan_text(t, benchmark) for t in texts)) if texts else [()] * 3
                 return [pa.array(c, k) for c, k in zip(columns, kinds)]
 
             return scan_all

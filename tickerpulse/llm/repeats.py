@@ -137,7 +137,7 @@ def _match_groups(length: int):
     return run
 
 
-def _match_by_hash(texts: DataFrame, length: int) -> DataFrame:
+def _match_by_hash(texts: DataFrame, length: int, store: TableStore) -> DataFrame:
     """What ``_match_groups`` finds, for groups too large for one task: hashes of all strings, counted."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +152,9 @@ def _match_by_hash(texts: DataFrame, length: int) -> DataFrame:
     strings = texts.select("key", "content", "text").mapInArrow(hashed, "key long, content long, at int, h1 long, h2 long")
     strings = strings.join(texts.select("key", "content", "first"), ["key", "content"])
     place = F.struct("first", "at")
-    common = (strings.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place).alias("lead")).where(F.col("n") > 1))
+    # Saved, so that the join with a string that very many segments hold can be split.
+    common = store.save(strings.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place).alias("lead")).where(F.col("n") > 1),
+                        "common_strings")
     one = F.struct(F.col("at").alias("start"), (F.col("at") + 1).alias("end"))
     return (strings.join(common, ["h1", "h2"]).groupBy("key", "content")
             .agg(F.collect_list(one).alias("elsewhere"), F.collect_list(F.when(place != F.col("lead"), one)).alias("earlier")))
@@ -196,7 +198,7 @@ def find_repeats(texts: DataFrame, length: int, keep_first: bool, store: TableSt
     small = (fetched.where(F.col("large").isNull()).select("key", "content", "text", "first")
              .repartition("key").sortWithinPartitions("key", "first").select("key", "content", "text")
              .mapInArrow(_match_groups(length), f"key long, content long, elsewhere {RANGES}, earlier {RANGES}"))
-    matches = store.save(small.unionByName(_match_by_hash(fetched.where("large"), length)), "segment_matches")
+    matches = store.save(small.unionByName(_match_by_hash(fetched.where("large"), length, store)), "segment_matches")
     everything = F.array(F.struct(F.lit(0).alias("start"), F.col("n").alias("end")))
     own = F.struct("doc_id", "row", "start")
     if keep_first:
