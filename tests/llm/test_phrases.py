@@ -32,10 +32,11 @@ def expected(texts, least, top):
             for rank, (score, a, p, l, r) in enumerate(sorted(found)[:top], 1)}
 
 
-@pytest.mark.parametrize("shards,chunk", [(4, 1 << 24), (3, 2000)])
+@pytest.mark.parametrize("shards,chunk", [(2, 1 << 22), (3, 2000)])
 def test_phrases_equal_a_full_count(monkeypatch, spark, shards, chunk):
     monkeypatch.setattr(phrases, "SHARDS", shards)
-    monkeypatch.setattr(phrases, "CHUNK", chunk)
+    for name in ("SPLIT", "COUNT", "NAME"):
+        monkeypatch.setattr(phrases, name, chunk)
     draw = random.Random(8)
     made = []
     for i in range(300):

@@ -29,8 +29,8 @@ LONGEST = 4
 FILTER_BITS = 1 << 26
 #: Bits in one of Spark's bitmaps.
 BITMAP = 1 << 15
-#: Bytes of text split together.
-CHUNK = 1 << 22
+#: Bytes of text split into words together, of hashed words counted together, and of text in which phrases are named together.
+SPLIT, COUNT, NAME = 1 << 22, 1 << 25, 3 << 22
 #: Marks hashes of the longest phrases, which no other phrase waits for.
 LAST = np.uint64(1 << 63)
 
@@ -121,27 +121,30 @@ def count_known(texts: pa.Array, lang: str, frequent: Filter) -> Iterator[tuple[
             hashes = longer(hashes[:-1], single[size:])
 
 
-def by_language(docs: DataFrame, count: Callable[[pa.Array, str], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply ``count`` to the texts of each language, many at a time."""
+def in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of the batches in tables of about ``size`` bytes; only a single row may be larger."""
+    waiting, held = [], 0
+    for batch in batches:
+        step = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
+            if held and held + part.nbytes > size:
+                yield pa.Table.from_batches(waiting)
+                waiting, held = [], 0
+            waiting.append(part)
+            held += part.nbytes
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(waiting).combine_chunks()
+def by_language(docs: DataFrame, count: Callable[[pa.Array, str], Iterator[pa.RecordBatch]], schema: str, size: int) -> DataFrame:
+    """Apply ``count`` to the texts of each language, about ``size`` bytes at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_chunks(batches, size):
             for lang in rows["lang"].unique().to_pylist():
                 texts = rows.filter(pc.equal(rows["lang"], lang))["text"].combine_chunks()
                 yield from count(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts, lang)
 
-        for batch in batches:
-            waiting.append(batch)
-            size += batch.nbytes
-            if size >= CHUNK:
-                yield from counted()
-                waiting, size = [], 0
-        if size:
-            yield from counted()
-
     return docs.select("lang", "text").mapInArrow(run, schema)
 
 
@@ -187,7 +190,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     def coded(texts: pa.Array, lang: str) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([hash_texts(texts, lang).tobytes()])], ["words"])
 
-    dealt = store.save(by_language(docs, coded, "words binary").withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")),
+    dealt = store.save(by_language(docs, coded, "words binary", SPLIT).withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")),
                        "phrase_shards", ["shard"])
     table = CountTable(store)
     filters: list[bytes | None] = [None]
@@ -197,8 +200,8 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
         known = share((filters[-1], filters[-1 - SHARDS] if scan >= SHARDS else None))
 
         def count(batches: Iterator[pa.RecordBatch], known=known, first_cycle=scan < SHARDS) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                words = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            for rows in in_chunks(batches, COUNT):
+                words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint64)
                 hashes, counts = count_new(words, *map(unpack, known.value), first_cycle)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
@@ -215,7 +218,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([same(lang, pa.string()), same(length, pa.int32()), phrases, pa.array(counts)],
                                              ["lang", "size", "phrase", "n"])
 
-    named = by_language(docs, name, "lang string, size int, phrase string, n long")
+    named = by_language(docs, name, "lang string, size int, phrase string, n long", NAME)
     return named.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
