@@ -30,7 +30,7 @@ FILTER_BITS = 1 << 26
 #: Bits in one of Spark's bitmaps.
 BITMAP = 1 << 15
 #: Bytes of text split into words together, of hashed words counted together, and of text in which phrases are named together.
-SPLIT, COUNT, NAME = 1 << 22, 1 << 25, 3 << 22
+SPLIT, COUNT, NAME = 1 << 22, 3 << 22, 3 << 22
 #: Marks hashes of the longest phrases, which no other phrase waits for.
 LAST = np.uint64(1 << 63)
 
