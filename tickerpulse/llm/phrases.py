@@ -8,7 +8,6 @@ same scan. It is counted for one full cycle, which gives each shard once.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -27,12 +26,14 @@ LONGEST = 4
 #: Bits of the filter of frequent phrases that all tasks get. More phrases make it less sharp: then more
 #: phrases are counted, but none is missed.
 FILTER_BITS = 1 << 26
-#: Bits in one of Spark's bitmaps.
-BITMAP = 1 << 15
+#: The place of a hash in the filter is in its highest bits, so sorted hashes are in order of their places.
+PLACE = np.uint64(64 - 26)
 #: Bytes of text split into words together, of hashed words counted together, and of text in which phrases are named together.
 SPLIT, COUNT, NAME = 1 << 22, 3 << 22, 3 << 22
+#: Hashes that a task adds up at once; it holds more only if they all differ.
+ADD = 1 << 22
 #: Marks hashes of the longest phrases, which no other phrase waits for.
-LAST = np.uint64(1 << 63)
+LAST = np.uint64(1)
 
 Filter = np.ndarray | None
 
@@ -68,7 +69,7 @@ def held(known: Filter, hashes: np.ndarray) -> np.ndarray:
     """Which hashes are in a filter; nothing is in a missing one."""
     if known is None:
         return np.zeros(len(hashes), bool)
-    places = hashes % np.uint64(FILTER_BITS)
+    places = hashes >> PLACE
     return (known[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -148,35 +149,98 @@ def by_language(docs: DataFrame, count: Callable[[pa.Array, str], Iterator[pa.Re
     return docs.select("lang", "text").mapInArrow(run, schema)
 
 
-class CountTable:
-    """Counts by hash, added to scan by scan. Buckets keep equal hashes together, so sums need no shuffle."""
+def split_parts(hashes: np.ndarray, width: int) -> Iterator[tuple[int, slice]]:
+    """Which parts of the filter, ``width`` places each, sorted ``hashes`` belong to, and where each has its own."""
+    parts, starts = np.unique((hashes >> PLACE) // np.uint64(width), return_index=True)
+    yield from zip(parts.tolist(), map(slice, starts, [*starts[1:], len(hashes)]))
 
-    def __init__(self, store: TableStore):
-        self.spark, self.path = store.spark, store.path("phrase_counts")
-        self.buckets = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.name = f"phrase_counts_{uuid.uuid4().hex}"
 
-    def add(self, counts: DataFrame) -> None:
-        (counts.repartition(self.buckets, "hash").groupBy("hash").agg(F.sum("n").alias("n"))
-         .write.bucketBy(self.buckets, "hash").option("path", self.path).mode("append").saveAsTable(self.name))
+def pack_places(places: np.ndarray, width: int) -> bytes:
+    bits = np.zeros(width, bool)
+    bits[places] = True
+    return zlib.compress(np.packbits(bits, bitorder="little").tobytes(), 1)
 
-    def frequent(self, least: int, longest: bool) -> bytes:
-        """A filter of the hashes counted at least so often, packed. Its size is bounded.
 
-        The ``longest`` phrases are only wanted at the end.
-        """
-        place = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
-        often = self.spark.table(self.name).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        often = often if longest else often.where("hash >= 0")
-        maps = (often.select(F.floor(place / BITMAP).alias("map"), (place % BITMAP).alias("bit"))
-                .groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits")))
-        out = np.zeros((FILTER_BITS // BITMAP, BITMAP // 8), np.uint8)
-        for row in maps.collect():
-            out[row["map"]] = np.frombuffer(row["bits"], np.uint8)
-        return zlib.compress(out.tobytes(), 1)
+class Counts:
+    """Counts by hash, added to scan by scan.
 
-    def drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+    Hashes travel in packed arrays, one for each part of the filter, and one task adds up each part. A count
+    goes as soon as it is settled: the phrase has reached ``least``, which the filter says from then on, or has
+    been counted for a full cycle. ``shorter`` and ``longest`` are the filters of the phrases that reached it.
+    """
+
+    COUNTED = pa.schema([("part", pa.int32()), ("born", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
+    SETTLED = pa.schema([*COUNTED, ("shorter", pa.binary()), ("longest", pa.binary())])
+
+    def __init__(self, store: TableStore, least: int):
+        self.store, self.least = store, least
+        self.parts = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.width = -(-FILTER_BITS // (8 * self.parts)) * 8  # places in each part, in whole bytes
+        self.open: DataFrame | None = None  # the counts that are not settled
+        self.shorter, self.longest = np.zeros((2, self.parts * self.width // 8), np.uint8)
+
+    def add(self, scan: int, words: DataFrame, count: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> None:
+        """Add what ``count`` finds in the hashed ``words`` of a scan."""
+        least, width, counted_schema, settled_schema = self.least, self.width, self.COUNTED, self.SETTLED
+
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in in_chunks(batches, COUNT):
+                hashes, counts = count(np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint64))
+                yield pa.RecordBatch.from_pylist(
+                    [{"part": part, "born": scan, "hashes": hashes[own].tobytes(), "counts": counts[own].astype(np.uint32).tobytes()}
+                     for part, own in split_parts(hashes, width)], counted_schema)
+
+        def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            all_hashes, all_counts, all_born = add_up(batches)
+            for part, own in split_parts(all_hashes, width):
+                hashes, counts, born = all_hashes[own], all_counts[own], all_born[own]
+                often, last = counts >= least, (hashes & LAST).astype(bool)
+                places = (hashes >> PLACE).astype(np.int64) - part * width
+                reached = {"shorter": pack_places(places[often & ~last], width), "longest": pack_places(places[often & last], width)}
+                for start in range(scan, max(-1, scan + 1 - SHARDS), -1):
+                    left = ~often & (born == start)
+                    yield pa.RecordBatch.from_pylist(
+                        [{"part": part, "born": start, "hashes": hashes[left].tobytes(),
+                          "counts": counts[left].astype(np.uint32).tobytes(), **reached}], settled_schema)
+                    reached = {}
+
+        every = words.mapInArrow(counted, "part int, born int, hashes binary, counts binary")
+        if self.open is not None:
+            every = every.union(self.open.select(*every.columns))
+        self.open = self.store.save(
+            every.repartitionById(self.parts, F.col("part")).mapInArrow(
+                settled, "part int, born int, hashes binary, counts binary, shorter binary, longest binary"),
+            f"phrase_counts_{scan}")
+        if scan:
+            self.store.remove(f"phrase_counts_{scan - 1}")
+        size = width // 8
+        for part, shorter, longest in self.open.where("shorter is not null").select("part", "shorter", "longest").collect():
+            for known, more in ((self.shorter, shorter), (self.longest, longest)):
+                known[part * size:(part + 1) * size] |= np.frombuffer(zlib.decompress(more), np.uint8)
+
+
+def add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All hashes of packed counts, sorted, each with its sum and the first scan that has it."""
+
+    def joined(waiting: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, counts, born = map(np.concatenate, zip(*waiting))
+        order = np.argsort(hashes)
+        single, starts = np.unique(hashes[order], return_index=True)
+        if not len(single):
+            return hashes, counts, born
+        return single, np.add.reduceat(counts[order], starts), np.minimum.reduceat(born[order], starts)
+
+    waiting, size, most = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32))], 0, ADD
+    for batch in batches:
+        for row in batch.to_pylist():
+            hashes = np.frombuffer(row["hashes"], np.uint64)
+            waiting.append((hashes, np.frombuffer(row["counts"], np.uint32).astype(np.int64), np.full(len(hashes), row["born"], np.int32)))
+            size += len(hashes)
+            if size > most:
+                waiting = [joined(waiting)]
+                size = len(waiting[0][0])
+                most = max(ADD, 2 * size)
+    return joined(waiting)
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -190,27 +254,22 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     def coded(texts: pa.Array, lang: str) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([hash_texts(texts, lang).tobytes()])], ["words"])
 
-    dealt = store.save(by_language(docs, coded, "words binary", SPLIT).withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")),
-                       "phrase_shards", ["shard"])
-    table = CountTable(store)
+    shard = (F.spark_partition_id() + F.monotonically_increasing_id()) % SHARDS
+    dealt = store.save(by_language(docs, coded, "words binary", SPLIT).withColumn("shard", shard.cast("int")), "phrase_shards", ["shard"])
+    table = Counts(store, least)
     filters: list[bytes | None] = [None]
     share = spark.sparkContext.broadcast
     while len(filters) <= SHARDS or filters[-1] != filters[-1 - SHARDS]:
         scan = len(filters) - 1
         known = share((filters[-1], filters[-1 - SHARDS] if scan >= SHARDS else None))
 
-        def count(batches: Iterator[pa.RecordBatch], known=known, first_cycle=scan < SHARDS) -> Iterator[pa.RecordBatch]:
-            for rows in in_chunks(batches, COUNT):
-                words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint64)
-                hashes, counts = count_new(words, *map(unpack, known.value), first_cycle)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+        def count(words: np.ndarray, known=known, first_cycle=scan < SHARDS) -> tuple[np.ndarray, np.ndarray]:
+            return count_new(words, *map(unpack, known.value), first_cycle)
 
-        shard = dealt.where(F.col("shard") == scan % SHARDS).select("words")
-        table.add(shard.mapInArrow(count, "hash long, n long"))
-        filters.append(table.frequent(least, longest=False))
+        table.add(scan, dealt.where(F.col("shard") == scan % SHARDS).select("words"), count)
+        filters.append(zlib.compress(table.shorter.tobytes(), 1))
         known.destroy()
-    found = share(table.frequent(least, longest=True))
-    table.drop()
+    found = share(zlib.compress((table.shorter | table.longest).tobytes(), 1))
 
     def name(texts: pa.Array, lang: str) -> Iterator[pa.RecordBatch]:
         for length, phrases, counts in count_known(texts, lang, unpack(found.value)):
