@@ -32,6 +32,8 @@ PLACE = np.uint64(64 - 26)
 SPLIT, COUNT, NAME = 1 << 22, 3 << 22, 3 << 22
 #: Hashes that a task adds up at once; it holds more only if they all differ.
 ADD = 1 << 22
+#: Shares in which the phrases of a language are ranked before the whole.
+SHARES = 32
 #: Marks hashes of the longest phrases, which no other phrase waits for.
 LAST = np.uint64(1)
 
@@ -308,7 +310,9 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, lang_col: st
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
     own = scored.join(around, ["lang", "phrase"], "left").where(
         "longer is null or 100 * cast(longer as decimal(20, 0)) < 80 * cast(a as decimal(20, 0))")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    first = lambda *keys: F.row_number().over(Window.partitionBy("lang", *keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+    # Each share of a language gives its own first phrases, so the task that ranks them has a bounded number.
+    leading = own.withColumn("share", F.pmod(F.hash("phrase"), F.lit(SHARES))).withColumn("rank", first("share")).where(F.col("rank") <= top)
     words = counts.where("size = 0").select("lang", F.col("n").alias("words"))
-    return (own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(words, "lang")
+    return (leading.withColumn("rank", first()).where(F.col("rank") <= top).join(words, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", F.col("words").alias("n"), "cut.score"))
