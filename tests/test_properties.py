@@ -36,6 +36,17 @@ def test_matching_equals_a_substring_search(monkeypatch, spark, automaton_bytes,
         (*pair, n) for pair, n in pairs.items())
 
 
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 4])
+def test_registers_may_be_empty_or_lack_symbols(monkeypatch, spark, automaton_bytes):
+    """Two companies made up for the test."""
+    monkeypatch.setattr(matching, "AUTOMATON_BYTES", automaton_bytes)
+    rows = spark.createDataFrame([("acme and bolt",), ("none",), (None,), ("",)], "norm_text string")
+    for register in ([], [(2, "bolt", "B"), (1, "acme", None)]):
+        dictionary = spark.createDataFrame(register, "ordinal long, entity string, symbol string")
+        found = rows.select(F.explode(matching.key_finder(dictionary)("norm_text")).alias("m")).select("m.*").collect()
+        assert [tuple(r) for r in found] == sorted(register)
+
+
 def test_changes_are_net_of_the_market(spark):
     index = spark.createDataFrame([("2008-01-02", "100.0"), ("2008-01-03", "null"), ("2008-01-04", " 110.0"), ("2008-01-07", "NaN"),
                                    ("2008-02-30", "50.0"), ("2008-01-08", "99.0")], "trade_date string, close string")

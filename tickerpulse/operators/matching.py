@@ -5,8 +5,9 @@ substring (no word boundaries). When several keys occur, the one with the lowest
 register ordinal wins, whatever its position or length.
 
 The dictionary becomes one Aho-Corasick automaton per task, which reads each text
-once; a very large one becomes several, built and used one after another. The time per headline hardly depends on the number of keys, headlines are
-neither shuffled nor exploded, and streams use the same plan as batches.
+once; a large one becomes several, built and used one after another. The time per
+headline hardly depends on the number of keys, headlines are neither shuffled nor
+exploded, and streams use the same plan as batches.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,9 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.dates import in_compact_range, in_open_range, parse_compact_date
 from tickerpulse.functions.text import normalize_headline
 
-# Bytes of keys in one automaton, room for some two million company names, and bytes of texts
-# that wait for each automaton where there are several.
-AUTOMATON_BYTES = 64 << 20
+# Bytes of keys in one automaton, which takes some 25 times as much memory in each Python worker,
+# and bytes of texts that wait for each automaton where there are several.
+AUTOMATON_BYTES = 8 << 20
 WAITING_BYTES = 64 << 20
 MATCHES = "array<struct<ordinal:bigint,entity:string,symbol:string>>"
 _MATCHES = pa.list_(pa.struct([("ordinal", pa.int64()), ("entity", pa.string()), ("symbol", pa.string())]))
@@ -75,10 +77,10 @@ def in_range_headlines(headlines: DataFrame, after: str, before: str,
 def build_automaton(entities: pa.Array, block: int = 0, blocks: int = 1) -> ahocorasick.Automaton:
     """An automaton over one block of the keys, giving their places in ``entities``."""
     automaton = ahocorasick.Automaton()
-    for place, entity in enumerate(entities):
-        key = entity.as_py()
-        if blocks == 1 or crc32(key.encode("utf-8", "replace")) % blocks == block:
-            automaton.add_word(key, place)
+    for start in range(0, len(entities), 10_000):
+        for place, key in enumerate(entities.slice(start, 10_000).to_pylist(), start):
+            if blocks == 1 or crc32(key.encode("utf-8", "replace")) % blocks == block:
+                automaton.add_word(key, place)
     automaton.make_automaton()
     return automaton
 
@@ -87,6 +89,13 @@ def find_places(texts: list[str | None], automaton: ahocorasick.Automaton) -> li
     return [{place for _, place in automaton.iter(text)} if text and len(automaton) else set() for text in texts]
 
 
+def pick_entries(entries: pa.StructArray, places: list[set[int]]) -> pa.Array:
+    """For each text the entries at its places, lowest first, taken from the compact table of all entries."""
+    ends = np.cumsum([0, *map(len, places)], dtype=np.int32)
+    chosen = entries.take(pa.array([i for own in places for i in sorted(own)], pa.int64()))
+    return pa.ListArray.from_arrays(pa.array(ends), chosen)
+
+
 def key_finder(dictionary: DataFrame) -> Callable[[Column], Column]:
     """A column function giving the keys that a text contains, lowest ordinal first.
 
@@ -97,16 +106,15 @@ def key_finder(dictionary: DataFrame) -> Callable[[Column], Column]:
     keys = dictionary.select("ordinal", "entity", "symbol")
     size = keys.agg(F.sum(F.octet_length("entity"))).first()[0] or 0
     blocks, waiting_bytes = 1 + size // (AUTOMATON_BYTES + 1), WAITING_BYTES
-    rows = keys.orderBy("ordinal").collect()
+    table, fields = keys.orderBy("ordinal").toArrow(), list(_MATCHES.value_type)
     shared = dictionary.sparkSession.sparkContext.broadcast(
-        pa.array([{"ordinal": r.ordinal, "entity": r.entity, "symbol": r.symbol} for r in rows], _MATCHES.value_type))
-    built: list[tuple[ahocorasick.Automaton, list[dict]]] = []  # filled once in each task
+        pa.StructArray.from_arrays([table[f.name].combine_chunks().cast(f.type) for f in fields], fields=fields))
+    built: list[ahocorasick.Automaton] = []  # filled once in each task
 
     def find(texts: pa.Array) -> pa.Array:
         if not built:
-            built.append((build_automaton(shared.value.field("entity")), shared.value.to_pylist()))
-        automaton, entries = built[0]
-        return pa.array([[entries[i] for i in sorted(own)] for own in find_places(texts.to_pylist(), automaton)], _MATCHES)
+            built.append(build_automaton(shared.value.field("entity")))
+        return pick_entries(shared.value, find_places(texts.to_pylist(), built[0]))
 
     def find_in_turn(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         def searched(waiting: list[pa.Array]) -> Iterator[pa.Array]:
@@ -118,7 +126,7 @@ def key_finder(dictionary: DataFrame) -> Callable[[Column], Column]:
                         own |= more
                 del automaton  # before the next one is built
             for places in found:
-                yield pa.array([[shared.value[i].as_py() for i in sorted(own)] for own in places], _MATCHES)
+                yield pick_entries(shared.value, places)
 
         waiting, size = [], 0
         for texts in batches:
