@@ -2,7 +2,9 @@
 
 import glob
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import polarity, sketches
@@ -114,6 +116,25 @@ def test_approx_frequent_words_within_bound(spark, sf001):
         assert abs(n_est - counts[word]) <= 0.0001 * total
 
 
+@pytest.mark.parametrize("more_than", [40, 2])
+def test_frequent_keys_keep_their_bound(spark, more_than):
+    """Common words among many rare ones; with a low threshold the error is larger than it."""
+    words = [f"common{i % 7}" for i in range(700)] + [f"rare{i}" for i in range(3000)] + [None, ""]
+    words = [words[(i * 1009) % len(words)] for i in range(len(words))]
+    true = Counter(w for w in words if w is not None)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        items = spark.createDataFrame([(w,) for w in words], "w string").repartition(2)
+        got = {r.w: r.n_est for r in sketches.frequent_keys(items, "w", 0.02, more_than, TableStore(spark)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    error = 0.02 * len(words)
+    assert all(true[w] <= n <= true[w] + error for w, n in got.items())
+    assert {w for w, n in true.items() if n > more_than} <= set(got)
+    assert all(true[w] > more_than - error for w in got)
+    assert sketches.frequent_keys(items.limit(0), "w", 0.02, more_than, TableStore(spark)).collect() == []
+
+
 def test_count_min_sketch_small(spark):
     items = spark.createDataFrame([("a",)] * 50 + [("b",)] * 5 + [(f"x{i}",) for i in range(40)], "k string")
     shape = sketches.CountMinShape.for_bounds(0.01, 0.01, 100)

@@ -3,6 +3,7 @@
 * distinct counts: HyperLogLog++ (``approx_count_distinct``);
 * per-key counts and heavy hitters: a count-min sketch kept as a Spark table of
   (row, cell, count), built with one partially aggregated group-by;
+* heavy hitters in one pass: Misra-Gries summaries, one for each task, added up;
 * quantiles: KLL sketches, merged across tasks.
 
 Count-min sizing: a row of width ``w = ceil(f / eps)`` overestimates a key by
@@ -14,11 +15,16 @@ over every key that may be asked about, stays under ``delta``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.sources.store import TableStore
+
 
 @dataclass(frozen=True)
 class CountMinShape:
@@ -91,3 +97,46 @@ def approx_quantiles(df: DataFrame, by: str, value: str, quantiles: dict[str, fl
                                       F.kll_sketch_agg_double(value, k).alias("_s"))
     return grouped.select(by, "n", *[F.kll_sketch_get_quantile_double("_s", F.lit(q)).alias(name)
                                      for name, q in quantiles.items()])
+
+
+def summarize_keys(batches: Iterator[pa.Array], counters: int) -> tuple[pa.Table, int]:
+    """``key`` and ``count`` of the common keys, and by how much each count may be too low.
+
+    When there are too many counts, the largest one beyond the first ``counters`` is taken from all. That
+    takes it from more than ``counters`` keys at once, so all that any key loses is under a share of
+    ``1 / counters`` of the rows. Null keys don't count.
+    """
+    held, lost = pa.table({"key": pa.array([], pa.string()), "count": pa.array([], pa.int64())}), 0
+    for keys in batches:
+        new = keys.drop_null().value_counts()
+        more = pa.table({"key": new.field("values").cast(pa.string()), "count": new.field("counts")})
+        held = pa.concat_tables([held, more]).group_by("key").aggregate([("count", "sum")]).rename_columns(["key", "count"])
+        if held.num_rows > 4 * counters:
+            taken = held["count"].take(pc.top_k_unstable(held["count"], counters + 1))[counters].as_py()
+            held = held.set_column(1, "count", pc.subtract(held["count"], taken))
+            held, lost = held.filter(pc.greater(held["count"], 0)), lost + taken
+    return held, lost
+
+
+def frequent_keys(items: DataFrame, key: str, eps: float, more_than: int, store: TableStore) -> DataFrame:
+    """Text keys on more than ``more_than`` rows, with ``n_est``: their rows and at most ``eps`` of all rows more.
+
+    Each task sends a bounded number of counts, whatever the number of different keys. No key on more than
+    ``more_than`` rows is missed. Where the error itself is larger than that, every key is returned.
+    """
+    counters = math.ceil(1 / eps)
+
+    def summarized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, lost = summarize_keys((batch.column(0) for batch in batches), counters)
+        yield from held.to_batches()
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.string()), pa.array([lost], pa.int64())], ["key", "count"])
+
+    sums = store.save(items.select(key).mapInArrow(summarized, "key string, count long").groupBy("key").agg(F.sum("count").alias("count")),
+                      "common_keys")
+    lost = sums.where("key is null").select("count").first()
+    lost = lost[0] if lost else 0
+    counts = sums.where("key is not null").select(F.col("key").alias(key), "count")
+    if lost > more_than:
+        counts = items.where(F.col(key).isNotNull()).select(key).distinct().join(counts, key, "left")
+    estimate = (F.coalesce("count", F.lit(0)) + lost).cast("double")
+    return counts.select(key, estimate.alias("n_est")).where(F.col("n_est") > more_than)

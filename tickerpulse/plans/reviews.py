@@ -91,20 +91,15 @@ def review_polarity_classifier(spark: SparkSession, data_dir: str,
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, more_than: int = FREQUENT_MORE_THAN,
-                          eps: float = 0.0001, delta: float = 0.01,
-                          max_vocabulary: int = 1 << 40) -> DataFrame:
-    """Words used more than ``more_than`` times, found with a count-min sketch.
-
-    Estimates exceed true counts by at most eps * T (T = all token occurrences) for
-    every word of a vocabulary up to ``max_vocabulary`` at once, with probability
-    1 - delta; so every frequent word is returned and none below the threshold
-    minus eps * T is.
+                          eps: float = 0.0001) -> DataFrame:
+    """Words used more than ``more_than`` times, found without a count of every word.
+
+    Estimates exceed true counts by at most eps * T (T = all token occurrences), however many
+    different words there are; so every frequent word is returned and none below the
+    threshold minus eps * T is.
     """
     words = _reviews(spark, data_dir).select(F.explode(polarity.tokenize("text")).alias("word"))
-    store = TableStore(spark)
-    shape = sketches.CountMinShape.for_bounds(eps, delta, max_vocabulary, width_factor=64.0)
-    sketch = store.save(sketches.count_min_sketch(words, "word", shape), "word_sketch")
-    return sketches.sketch_heavy_hitters(words, "word", sketch, shape, more_than)
+    return sketches.frequent_keys(words, "word", eps, more_than, TableStore(spark))
 
 
 # Reference statements in DuckDB SQL over the raw reviews table.
