@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from llm.odd_documents import frame, rows
@@ -37,6 +40,7 @@ def test_phrases_equal_a_full_count(monkeypatch, spark, shards, chunk):
     monkeypatch.setattr(phrases, "SHARDS", shards)
     for name in ("SPLIT", "COUNT", "NAME"):
         monkeypatch.setattr(phrases, name, chunk)
+    monkeypatch.setattr(phrases, "ROW", max(50, chunk >> 7))
     draw = random.Random(8)
     made = []
     for i in range(300):
@@ -52,3 +56,18 @@ def test_phrases_equal_a_full_count(monkeypatch, spark, shards, chunk):
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(frame(spark, [])).collect() == []
     assert phrases.collocations(frame(spark, [(1, None, None, None, None, None, None, None)])).collect() == []
+
+
+def test_a_task_needs_little_memory_for_its_chunks():
+    everything = np.full(phrases.FILTER_BITS // 8, 255, np.uint8)
+    draw = np.random.default_rng(5)
+    words = draw.integers(1, 1 << 63, phrases.COUNT // 8).astype(np.uint64)
+    text = " ".join(f"{n:05}" for n in draw.integers(0, 99_999, phrases.NAME // 6).tolist())
+    for steps in (lambda: phrases.count_new(words, everything, None, True),
+                  lambda: phrases.count_known(pa.array([text]), "en", everything)):
+        tracemalloc.start()
+        for _ in steps():
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 80 << 20
