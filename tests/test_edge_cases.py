@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections import Counter
 
 import pytest
 
@@ -99,6 +100,22 @@ def test_price_baselines(spark):
     assert reacted["2008-03-15"]["base_close"] == 110.0
 
 
+def test_closes_of_repeated_and_partly_null_mentions(spark):
+    day = dt.date.fromisoformat
+    quotes = spark.createDataFrame(
+        [("ZORB", day("2008-03-10"), 100.0), ("ZORB", day("2008-03-11"), 106.0), ("ZORB", day("2008-03-12"), None),
+         ("QXA", day("2008-03-11"), 7.0)], "symbol string, trade_date date, close double")
+    mentions = spark.createDataFrame(
+        [("ZORB", day("2008-03-11"))] * 2 + [("ZORB", day("2008-03-12")), ("ZORB", None), (None, day("2008-03-11")),
+                                             ("QXA", day("2008-03-10")), ("NOVA", day("2008-03-11"))],
+        "symbol string, publish_date date")
+    got = Counter((r.symbol, r.publish_date and r.publish_date.day, r.close, r.base_close, r.status)
+                  for r in market.price_reactions(mentions, quotes).collect())
+    assert got == {("ZORB", 11, 106.0, 100.0, "ok"): 2, ("ZORB", 12, None, 106.0, "no_price"): 1,
+                   ("ZORB", None, None, None, "no_price"): 1, (None, 11, None, None, "no_price"): 1,
+                   ("QXA", 10, None, None, "no_price"): 1, ("NOVA", 11, None, None, "no_price"): 1}
+
+
 def test_unmapped_and_empty_price_files(spark):
     mentions = spark.createDataFrame([("zorb", "ZORB", dt.date(2008, 3, 10))],
                                      "entity string, symbol string, publish_date date")

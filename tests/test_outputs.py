@@ -205,6 +205,13 @@ def test_fold_and_match_run_once_each(spark, sf001):
     assert plan.count("Scan parquet") == 1
 
 
+def test_reactions_read_the_quotes_once(spark, sf001):
+    from tickerpulse.operators.market import price_reactions
+    study = NewsStudy(spark, sf001)
+    plan = price_reactions(study.tags(), study.quotes())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<symbol:string,trade_date:date,close:double>") == 1
+
+
 def test_headline_sentiment_brute_force(spark, sf001):
     import re
     from collections import defaultdict

@@ -57,10 +57,13 @@ def daily_quotes(prices: DataFrame) -> DataFrame:
 
 def asof_lookup(keys: DataFrame, series: DataFrame, by: str, date: str, value: str,
                 series_date: str | None = None, direction: str = "backward",
-                out: str | None = None) -> DataFrame:
+                out: str | None = None, same_day: str | None = None) -> DataFrame:
     """For each distinct (by, date) of ``keys``, the ``value`` of ``series`` on the latest
     date strictly before it (``backward``) or the earliest date strictly after it
-    (``forward``), skipping NULL values. Returns by, date, out."""
+    (``forward``), skipping NULL values. Returns by, date, out.
+
+    ``same_day`` names a further column for the value on the date itself, from the same pass;
+    ``series`` then has at most one row per (by, date)."""
     out = out or f"{direction}_{value}"
     series_date = series_date or date
     key_rows = keys.select(by, date).distinct().select(
@@ -69,10 +72,13 @@ def asof_lookup(keys: DataFrame, series: DataFrame, by: str, date: str, value: s
         by, F.col(series_date).alias(date), F.lit(1).alias("_side"), F.col(value).alias("_v"))
     both = key_rows.unionByName(series_rows)
     order = F.col(date).asc() if direction == "backward" else F.col(date).desc()
-    window = (Window.partitionBy(by).orderBy(order, F.col("_side").asc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = both.withColumn(out, F.last("_v", ignorenulls=True).over(window))
-    return carried.where(F.col("_side") == 0).select(by, date, out)
+    window = Window.partitionBy(by).orderBy(order, F.col("_side").asc())
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    found = [F.last("_v", ignorenulls=True).over(before).alias(out)]
+    if same_day:  # a date's value comes right after its key
+        found.append(F.when(F.lead(date).over(window) == F.col(date), F.lead("_v").over(window)).alias(same_day))
+    carried = both.select(by, date, "_side", *found)
+    return carried.where(F.col("_side") == 0).drop("_side")
 
 
 def daily_changes(quotes: DataFrame, value: str = "close") -> DataFrame:
@@ -105,10 +111,9 @@ def resolve_mention_days(mentions: DataFrame, quotes: DataFrame,
                          date: str = "publish_date") -> DataFrame:
     """Per distinct (symbol, mention date): close that day and the previous present close."""
     keys = mentions.select("symbol", date).where(F.col("symbol").isNotNull())
-    closes = quotes.select("symbol", F.col("trade_date").alias(date), "close")
-    base = asof_lookup(keys, quotes, "symbol", date, "close", series_date="trade_date",
-                       out="base_close")
-    return base.join(closes, ["symbol", date], "left").select("symbol", date, "close", "base_close")
+    days = asof_lookup(keys, quotes, "symbol", date, "close", series_date="trade_date",
+                       out="base_close", same_day="close")
+    return days.select("symbol", date, "close", "base_close")
 
 
 def price_reactions(mentions: DataFrame, quotes: DataFrame, threshold: float = 5.0,
