@@ -48,3 +48,9 @@ def test_nothing_gives_nine_figures(spark, workdir):
     folder = write_folder(spark, workdir, {"prices": price_rows("ZORB", {})})
     got = {r.figure: r.value for r in feeds.study_from_files(spark, folder).collect()}
     assert len(got) == 9 and got.pop("mean_hit_pct") is None and set(got.values()) == {0.0}
+
+
+def test_figures_of_one_row_share_its_pass(spark, sf0001):
+    plan = feeds.study_from_files(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # Headlines, reviews, plays and rates once; mentions for their number, the ranking and the event.
+    assert plan.count("FileScan") == 7

@@ -26,19 +26,19 @@ def study_figures(study: NewsStudy) -> DataFrame:
     around = events.before_after_counts(study.tags(), EVENT_PIVOT)
     words = polarity.frequent_words(polarity.word_counts(study.raw.reviews()), FREQUENT_MORE_THAN)
 
-    def figure(name: str, rows: DataFrame, value: Column) -> DataFrame:
-        return rows.agg(value.cast("double").alias("value")).select(F.lit(name).alias("figure"), "value")
+    def figures(rows: DataFrame, **values: Column) -> DataFrame:
+        """One row per value, all from one pass over ``rows``."""
+        row = rows.agg(*[value.cast("double").alias(name) for name, value in values.items()])
+        return row.unpivot([], list(values), "figure", "value")
 
     return reduce(DataFrame.unionByName, [
-        figure("headlines_in_range", news.count_in_range(study), F.max("n")),
-        figure("mentions", study.tags(), F.count("*")),
-        figure("ranked_companies", news.rank_unrepeated(study.tags()), F.count("*")),
-        figure("scored_companies", rates, F.count("*")),
-        figure("mean_hit_pct", prices.mean_of_rates(rates), F.max("mean_pct")),
-        figure("mentions_before", around, F.max("n_before")),
-        figure("mentions_after", around, F.max("n_after")),
-        figure("frequent_words", words, F.count("*")),
-        figure("passes", study.raw.plays().where(is_pass()), F.count("*")),
+        figures(news.count_in_range(study), headlines_in_range=F.max("n")),
+        figures(study.tags(), mentions=F.count("*")),
+        figures(news.rank_unrepeated(study.tags()), ranked_companies=F.count("*")),
+        figures(prices.mean_of_rates(rates), scored_companies=F.max("entities"), mean_hit_pct=F.max("mean_pct")),
+        figures(around, mentions_before=F.max("n_before"), mentions_after=F.max("n_after")),
+        figures(words, frequent_words=F.count("*")),
+        figures(study.raw.plays().where(is_pass()), passes=F.count("*")),
     ])
 
 
