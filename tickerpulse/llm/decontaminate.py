op3_decontamination: spell words so that the automaton tries fewer letters

Symptom: searching documents for benchmark passages took 135 CPU seconds a GB, nearly all of it in Python.
Evidence: profiled alone, the automaton took 41 of 120 CPU seconds a GB. It tries a node's letters one by one, and words were spelled lowest digit first, so its root had up to 256 letters to try at each miss.
Fix: words are spelled highest digit first, which leaves the root one letter for each 65,536 words of the benchmark, and words that the benchmark lacks begin with a letter of their own.
Effect: at 0.6 GB of input CPU 156 -> 142 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 967 -> 670 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 134 -> 128 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -24,6 +24,8 @@ _NORMAL = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in (bytes(range(2
 AUTOMATON_BYTES = 10 << 20
 #: Letters that spell a word's number: enough for 16 million different words.
 LETTERS = 3
+#: Number of a text's words that the benchmark lacks, and of places outside the text.
+UNKNOWN = -2
 
 
 def normal_words(data: bytes) -> list[bytes]:
@@ -33,8 +35,12 @@ def normal_words(data: bytes) -> list[bytes]:
 
 def spell(numbers: np.ndarray) -> str:
     """Word numbers in letters, LETTERS each. The first, second and third letter are of different
-    alphabets, so a match can't start inside a word, and small alphabets keep the automaton's nodes small."""
-    letters = (numbers[:, None] >> np.array([0, 8, 16], np.int32) & 255) + np.array([0x100, 0x200, 0x300], np.int32)
+    alphabets, so a match can't start inside a word, and small alphabets keep the automaton's nodes small.
+
+    The automaton tries a node's letters one by one, and every word begins at the root. So the highest
+    digits come first, which few different letters spell; UNKNOWN has one that starts no item's word.
+    """
+    letters = (numbers[:, None] >> np.array([16, 8, 0], np.int32) & 255) + np.array([0x100, 0x200, 0x300], np.int32)
     return letters.astype("<u2").tobytes().decode("utf-16-le")
 
 
@@ -72,8 +78,8 @@ class Benchmark:
     def find(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """Which words lie inside a match, and the items matched."""
         change, items = np.zeros(len(words) + 1, np.int64), set()
-        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int32, len(words))
-        edge = np.full(self.window, -2, np.int32)
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(UNKNOWN)), np.int32, len(words))
+        edge = np.full(self.window, UNKNOWN, np.int32)
         text = np.concatenate([edge, numbers, edge])
         for end, found in self.automaton.iter(spell(numbers)):
             places, size = self.places[found // self.window], found % self.window + 1
